@@ -35,7 +35,7 @@ def distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
     """Per column over non-null values: count, mean, interpolated median, sample sigma, min, max."""
-    long = stack(df, cols, as_string=False, value="v").where(F.col("v").isNotNull())
+    long = stack(df, cols, as_string=False, value="v")
     return long.groupBy(F.col("column_name").alias(name)).agg(
         F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"), F.median("v").alias("median"),
         F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
