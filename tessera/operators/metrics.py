@@ -20,16 +20,16 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
     """
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.desc(order_col) if descending else F.asc(order_col)
-    r = df.repartitionByRange(parts, key).withColumn("__p", F.spark_partition_id())
-    totals = r.groupBy("__p").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
-    wp = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__p", *[F.coalesce(F.sum(f"__t_{v}").over(wp), F.lit(0)).alias(f"__o_{v}")
+    r = df.repartitionByRange(parts, key).withColumn("__rp", F.spark_partition_id())
+    totals = r.groupBy("__rp").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
+    wp = Window.orderBy("__rp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__rp", *[F.coalesce(F.sum(f"__t_{v}").over(wp), F.lit(0)).alias(f"__o_{v}")
                                      for v in value_cols])
-    wl = Window.partitionBy("__p").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    out = r.join(F.broadcast(offsets), "__p")
+    wl = Window.partitionBy("__rp").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    out = r.join(F.broadcast(offsets), "__rp")
     out = out.withColumns({f"{v}_before": F.col(f"__o_{v}") + F.coalesce(F.sum(v).over(wl), F.lit(0))
                            for v in value_cols})
-    return out.drop("__p", *[f"__o_{v}" for v in value_cols])
+    return out.drop("__rp", *[f"__o_{v}" for v in value_cols])
 
 
 def binary_counts(df: DataFrame, pred: Column, truth: Column) -> DataFrame:
