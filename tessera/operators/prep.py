@@ -114,26 +114,35 @@ def standardize(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFra
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items()})
 
 
-def fit_label_codes(df: DataFrame, col: str, transform: Column | None = None) -> DataFrame:
+def fit_label_codes(df: DataFrame, col: str, transform: Column | None = None,
+                    small_dictionary: int = 100_000) -> DataFrame:
     """Dictionary (value, code) with codes 0..k-1 in sorted order of the distinct values.
 
-    The dictionary has one row per distinct value; callers broadcast it only when
-    its size is known to be small (categorical columns).
+    A dictionary of at most ``small_dictionary`` values is numbered in one task; a larger one
+    by a distributed rank, so a high-cardinality column is never numbered in one task.
     """
     val = transform if transform is not None else F.col(col)
-    d = df.select(val.alias("value")).where(F.col("value").isNotNull()).distinct()
-    return d.select("value", (F.row_number().over(Window.orderBy("value")) - 1).alias("code"))
+    from tessera.operators.metrics import global_rank
+    d = df.select(val.alias("value")).where(F.col("value").isNotNull()).distinct().cache()
+    if d.count() <= small_dictionary:
+        return d.select("value", (F.row_number().over(Window.orderBy("value")) - 1).alias("code"))
+    return global_rank(d, ["value"]).select("value", F.col("__rank").alias("code"))
 
 
 def apply_label_codes(df: DataFrame, col: str, codes: DataFrame, out: str | None = None,
-                      transform: Column | None = None, unseen: int = 0) -> DataFrame:
-    """Replace a column by its code; unseen and null values take ``unseen``."""
+                      transform: Column | None = None, unseen: int = 0, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Replace a column by its code; unseen and null values take ``unseen``.
+
+    The dictionary is broadcast only when its row count is within ``broadcast_rows``;
+    a larger dictionary is joined with a shuffle.
+    """
     out = out or col
     val = transform if transform is not None else F.col(col)
     tmp = f"__v_{col}"
-    joined = df.withColumn(tmp, val).join(
-        F.broadcast(codes.withColumnRenamed("value", tmp).withColumnRenamed("code", f"__c_{col}")),
-        on=tmp, how="left")
+    d = codes.withColumnRenamed("value", tmp).withColumnRenamed("code", f"__c_{col}")
+    if codes.count() <= broadcast_rows:
+        d = F.broadcast(d)
+    joined = df.withColumn(tmp, val).join(d, on=tmp, how="left")
     return joined.withColumn(out, F.coalesce(F.col(f"__c_{col}"), F.lit(unseen)).cast("double")).drop(tmp, f"__c_{col}")
 
 
