@@ -34,3 +34,12 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
 def price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars with repeated (symbol, bar_date) bars removed."""
     return distinct_by(read_table(spark, folder, "price_bars"), "symbol", "bar_date")
+
+
+def stream_path(folder: str, name: str) -> str:
+    """The path a file stream reads for table ``name``.
+
+    A one-element brace glob names the table whether it is one file or a folder of files:
+    the file source then lists the files it matches instead of treating the path as a base folder.
+    """
+    return os.path.join(folder, "{" + name + ".parquet}")

@@ -1 +1 @@
-"""Structured Streaming jobs: incremental scoring and per-key state."""
+"""Structured Streaming jobs: incremental fraud scoring, conversation transcripts and machine status."""
