@@ -42,12 +42,14 @@ def _pixel(arr, c, y, x, height, width):
 
 def augment(df: DataFrame, col: str, key: str, channels: int, height: int, width: int, copies: int = 4,
             seed: int = 42, pad: int = 2, max_rotate_deg: float = 15.0, max_shear: float = 0.1,
-            brightness: float = 0.2, contrast: float = 0.2) -> DataFrame:
+            brightness: float = 0.2, contrast: float = 0.2, mid: float = 0.5) -> DataFrame:
     """Expand a table of image tensors with ``copies`` augmented copies per row (copy 0 is the original).
 
     Each copy draws its parameters from seeded hashes of (key, copy): a horizontal flip,
     a shift within a ``pad``-pixel padded crop, a rotation and shear about the centre
-    (nearest-neighbour sampling, zero fill), then brightness and contrast factors.
+    (nearest-neighbour sampling, zero fill), then a contrast factor about ``mid`` (the
+    middle of the pixel range: 0.5 for [0, 1] pixels, 0 for zero-centred ones) and a
+    brightness factor.
     All index arithmetic runs inside ``transform`` on the JVM.
     """
     ex = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies))).alias("copy"))
@@ -77,7 +79,7 @@ def augment(df: DataFrame, col: str, key: str, channels: int, height: int, width
         src_x = F.col("__cos") * xx + F.col("__sin") * yy + F.col("__sh") * yy + cx
         src_y = -F.col("__sin") * xx + F.col("__cos") * yy + cy
         val = _pixel(F.col(col), c, F.round(src_y).cast("int"), F.round(src_x).cast("int"), height, width)
-        return ((val - F.lit(0.5)) * F.col("__ct") + F.lit(0.5)) * F.col("__br")
+        return ((val - F.lit(mid)) * F.col("__ct") + F.lit(mid)) * F.col("__br")
 
     aug = F.when(F.col("copy") == 0, F.col(col)).otherwise(F.transform(F.col(col), sample))
     return ex.withColumn(col, aug).drop("__flip", "__dx", "__dy", "__cos", "__sin", "__sh", "__br", "__ct")

@@ -61,6 +61,17 @@ def normalize_tensors(spark: SparkSession, folder: str) -> DataFrame:
     return te.normalize_channels(df, "pixels", channels=1, height=8, width=8, scale=255.0)
 
 
+def augment_tensors(spark: SparkSession, folder: str, copies: int = 4, seed: int = 42) -> DataFrame:
+    """Each stored 8 x 8 tensor with ``copies`` flipped, shifted, rotated, sheared and recoloured copies.
+
+    Copy 0 is the original; the copies' parameters come from seeded hashes of (vec_id, copy), so
+    the output does not depend on partitioning. Rows without a full 64-value tensor are left out.
+    """
+    df = embeddings(spark, folder).where(F.size("embedding") == 64).select(
+        "vec_id", "label", F.col("embedding").cast("array<double>").alias("pixels"))
+    return te.augment(df, "pixels", "vec_id", channels=1, height=8, width=8, copies=copies, seed=seed, mid=0.0)
+
+
 # DuckDB statements giving the same results over the tables registered as views.
 SOFTMAX_ARGMAX_SQL = """
 WITH z AS (SELECT vec_id, CAST(embedding[1:10] AS DOUBLE[]) AS z FROM embeddings),
