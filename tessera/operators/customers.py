@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.prep import count_edges_below
+from tessera.operators.quantiles import quantile_values
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -55,10 +56,12 @@ def rfm_table(sales: DataFrame, customer: str, invoice: str, ts: str, snapshot:
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
 
-def quintile_edges(df: DataFrame, cols: Sequence[str]) -> Column:
-    """A scalar subquery: a struct holding, per column, the interpolated 20/40/60/80th percentiles."""
-    probs = F.array(*[F.lit(p) for p in QUINTILES])
-    return df.select(F.struct(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in cols])).scalar()
+def quintile_edges(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """Per column, an array literal of its interpolated 20/40/60/80th percentiles (from one ranked
+    pass over all columns, so no task holds a column's distinct values)."""
+    vals = quantile_values(df, cols, QUINTILES)
+    return {c: (F.array(*[F.lit(float(x)) for x in v]) if v else F.lit(None).cast("array<double>"))
+            for c, v in vals.items()}
 
 
 def rfm_codes(rfm: DataFrame, recency: str = "recency_days", frequency: str = "frequency",
@@ -66,8 +69,8 @@ def rfm_codes(rfm: DataFrame, recency: str = "recency_days", frequency: str = "f
     """Add r_score, f_score, m_score and rfm_code = 100R + 10F + M.
 
     Bins are right-closed quintiles (1 + edges strictly below the value); recency
-    is reversed so 5 is the most recent. The edges come from one aggregate,
-    evaluated once as a scalar subquery.
+    is reversed so 5 is the most recent. The edges are computed once, before
+    scoring, and enter the scoring expressions as constants.
     """
     edges = quintile_edges(rfm, [recency, frequency, monetary])
     scored = rfm.withColumns({

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import distributions as dist
+from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.stats import stack
 
 FACTORS = ["model", "optimizer", "scheduler", "augmentation", "training", "regularization"]
@@ -58,11 +59,12 @@ def factor_effects(runs: DataFrame, metric: str, factors: Sequence[str] = FACTOR
 
 def box_summary(runs: DataFrame, group: str, metric: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per group."""
-    q = runs.groupBy(group).agg(F.percentile(metric, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    q = exact_quantiles(runs, metric, [0.25, 0.5, 0.75], by=[group])
     q = q.select(group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    j = runs.select(group, metric).join(F.broadcast(q), group)
+    # one row per group: adaptive execution broadcasts it when its measured size allows
+    j = runs.select(group, metric).join(q, group)
     x = F.col(metric)
     return j.groupBy(group, "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("lo"), x)).alias("whisker_low"),

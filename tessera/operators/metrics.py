@@ -38,7 +38,9 @@ def global_rank(df: DataFrame, order_cols: list[str], parts: int | None = None)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = df.repartitionByRange(parts, *order_cols).withColumn("__p", F.spark_partition_id())
     counts = r.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
-    offs = running_totals(counts, "__p", ["__c"], parts=1).select("__p", F.col("__c_before").alias("__off"))
+    # one row per partition, so one window over all of them is small
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.select("__p", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
     w = Window.partitionBy("__p").orderBy(*order_cols)
     return (r.join(F.broadcast(offs), "__p")
             .withColumn("__rank", F.col("__off") + F.row_number().over(w) - 1).drop("__p", "__off"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform_hash
+from tessera.operators.quantiles import column_quantiles
 
 
 def null_nan(c: Column) -> Column:
@@ -37,9 +38,9 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact interpolated medians of several columns in one pass."""
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    """Exact interpolated medians of several columns from one ranked pass (one small row per column)."""
+    got = {r["column_name"]: r["q"][0] for r in column_quantiles(df, cols, [0.5]).collect()}
+    return {c: got.get(c) for c in cols}
 
 
 def clip(c: Column, lo, hi, absolute: bool = False) -> Column:
@@ -54,16 +55,14 @@ def quartile_fences(df: DataFrame, cols: Sequence[str], exact: bool = True, accu
     ``exact=False`` uses ``percentile_approx`` whose sketch is bounded in size
     (rank error about 1/accuracy), the choice for very large inputs.
     """
-    aggs = []
-    for c in cols:
-        if exact:
-            aggs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c))
-        else:
-            aggs.append(F.percentile_approx(F.col(c), [0.25, 0.75], accuracy).alias(c))
-    row = df.agg(*aggs).first()
+    if exact:
+        row = {r["column_name"]: r["q"] for r in column_quantiles(df, cols, [0.25, 0.75]).collect()}
+    else:
+        first = df.agg(*[F.percentile_approx(F.col(c), [0.25, 0.75], accuracy).alias(c) for c in cols]).first()
+        row = {c: first[c] for c in cols}
     out = {}
     for c in cols:
-        q = row[c]
+        q = row.get(c)
         if q is None or q[0] is None:
             out[c] = (None, None, None, None)
             continue

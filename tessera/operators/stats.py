@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import column_quantiles
+
 
 def stack(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), name: str = "column_name",
           value: str = "value", as_string: bool = True) -> DataFrame:
@@ -36,9 +38,12 @@ def distinct_and_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
     """Per column over non-null values: count, mean, interpolated median, sample sigma, min, max."""
     long = stack(df, cols, as_string=False, value="v")
-    return long.groupBy(F.col("column_name").alias(name)).agg(
-        F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"), F.median("v").alias("median"),
+    moments = long.groupBy("column_name").agg(
+        F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    medians = column_quantiles(df, cols, [0.5]).select("column_name", F.col("q")[0].alias("median"))
+    return moments.join(medians, "column_name", "left").select(
+        F.col("column_name").alias(name), "count", "mean", "median", "std", "min", "max")
 
 
 def equal_width_histogram(df: DataFrame, value: str, cls: str, classes: Sequence[int], bins: int = 20) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import cluster as cl
 from tessera.operators import customers as cu
 from tessera.operators import prep
+from tessera.operators import quantiles as quant
 from tessera.plans.points import micro_clusters, vectors
 from tessera.plans.shoppers import shoppers
 
@@ -212,14 +213,15 @@ def segmentation_tables(spark: SparkSession, folder: str, seed: int = 42, max_cl
 def segment_profiles(j: DataFrame) -> DataFrame:
     total = j.select(F.count(F.lit(1))).scalar()
 
-    def tier(col):
-        return F.percentile(col, F.array(F.lit(0.5), F.lit(0.75)))
-
+    # median and 75th percentile of each measure within its segment, from one ranked pass
+    qs = quant.column_quantiles(j, ["clv", "risk", "engagement"], [0.5, 0.75], by=["segment"]).groupBy(
+        "segment").agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(a)
+                         for c, a in [("clv", "qc"), ("risk", "qr"), ("engagement", "qe")]])
     g = j.groupBy("segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"), F.avg("clv").alias("mean_clv"),
         F.avg("engagement").alias("mean_engagement"), F.avg("risk").alias("mean_risk"),
         F.avg("loyalty_program").alias("loyalty_rate"), F.avg("premium_member").alias("premium_rate"),
-        tier("clv").alias("qc"), tier("risk").alias("qr"), tier("engagement").alias("qe"))
+    ).join(qs, "segment", "left")
 
     def label(mean, q):
         return F.when(F.col(mean) > F.col(q)[1], "high").when(F.col(mean) > F.col(q)[0], "medium").otherwise("low")
