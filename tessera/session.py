@@ -30,19 +30,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is used as is.
-    Only when it is unset (local runs and tests) a fresh private folder is created.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. Where neither
+    it nor a checkpoint folder of the context is set, a local session gets a fresh private
+    folder; a cluster session raises, because executors can't read the driver's disk.
     """
+    context = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(current)
         return current
-    path = tempfile.mkdtemp(prefix="tessera-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
