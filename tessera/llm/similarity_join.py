@@ -7,7 +7,7 @@ that are left are verified on their whole sets of shingles.
 
 Pairs within a bucket would grow with the square of its size. So each text is paired with its
 neighbours in a random order of the bucket, another order in each band. Where texts of one bucket are
-still in different groups, new orders follow until a whole round confirms no further link.
+still in different groups, further rounds put them in new orders.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import find_words, mix
-from tessera.operators.cluster import connected_components
 from tessera.session import scratch_path
 
 SHINGLE = 5
@@ -30,6 +29,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 30, 6  # two texts at the threshold share no band with a probability of 0.0001
 STEP = 20
 NEIGHBOURS = 2
+ROUNDS = 3
 PART = 64  # texts of a bucket that are put in order together, about
 TOLERANCE = 1e-6
 SALTS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,12 +57,12 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where, digests, sets = zip(*found) if (found := list(shingles(batch["text"]))) else ((), (), ())
-            least = np.empty((len(sets), len(SALTS)), np.uint32)
+            least = np.empty((len(sets), len(SALTS)), np.uint16)
             for first in range(0, len(sets), 256):
                 part = sets[first:first + 256]
                 values, starts = np.concatenate(part), np.cumsum([0, *map(len, part[:-1])])
                 for i, salt in enumerate(SALTS):
-                    least[first:first + 256, i] = np.minimum.reduceat(values * salt, starts) >> np.uint64(32)
+                    least[first:first + 256, i] = np.minimum.reduceat(values * salt, starts) >> np.uint64(48)
             bands = np.zeros((len(sets), BANDS), np.uint64)
             for i in range(ROWS):
                 bands = mix(bands * np.uint64(31) + least[:, i::ROWS])
@@ -110,23 +110,29 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def shingle_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, set) for texts (id, key): all distinct shingle hashes, sorted, from docs (key, text)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(i, np.unique(x).tobytes()) for i, _, x in shingles(batch["text"])]
+            yield pd.DataFrame({"id": batch["id"].iloc[[i for i, _ in found]].array, "set": [x for _, x in found]})
+
+    whole = docs.join(texts, "key").select("id", "text")
+    return whole.mapInPandas(run, "id long, set binary").dropDuplicates(["id"])
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of text ids whose similarity is at least ``threshold``.
 
-    texts: id, key, signature. docs: key, text.
+    texts: id, signature. sets: id, set.
     """
     least = least_matches(threshold)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(len(batch), len(SALTS)) for c in ("left", "right"))
+            left, right = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), len(SALTS)) for c in ("left", "right"))
             yield batch.loc[still_possible(left, right, least), ["a", "b"]]
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(i, np.unique(x).tobytes()) for i, _, x in shingles(batch["text"])]
-            yield pd.DataFrame({"id": batch["id"].iloc[[i for i, _ in found]].array, "set": [x for _, x in found]})
-
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             good = []
@@ -136,26 +142,43 @@ def confirm(pairs: DataFrame, texts: DataFrame, docs: DataFrame, threshold: floa
                 good.append(len(both) - union >= threshold * union)
             yield batch.loc[good, ["a", "b"]]
 
-    def sides(table: DataFrame, column: str) -> DataFrame:
+    def sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         return (pairs.join(table.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
                 .join(table.select(F.col("id").alias("b"), F.col(column).alias("right")), "b").select("a", "b", "left", "right"))
 
-    kind = dict(texts.dtypes)["id"]
-    pairs = stored(sides(texts, "signature").mapInPandas(prune, f"a {kind}, b {kind}"), "likely-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = docs.join(texts.join(wanted, "id").select("id", "key"), "key").dropDuplicates(["id"]).select("id", "text")
-    whole = stored(whole.mapInPandas(sets, f"id {kind}, set binary"), "shingle-sets")
-    return stored(sides(whole, "set").mapInPandas(verify, f"a {kind}, b {kind}"), "links")
+    likely = sides(pairs, texts, "signature").mapInPandas(prune, "a long, b long")
+    return stored(sides(likely, sets, "set").mapInPandas(verify, "a long, b long"), "links")
+
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(id, comp) for all ids in links (a, b): each connected group gets one of its ids.
 
-def neighbour_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    Each round merges every id into its smallest neighbour and keeps the links between what is left.
+    Ids are hashes, so a round leaves a fraction of them.
+    """
+    edges, groups = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), None
+    while True:
+        up = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "parents")
+        if groups is None:
+            groups = up.select(F.col("a").alias("id"), F.col("up").alias("comp"))
+        else:
+            groups = groups.join(up.withColumnRenamed("a", "comp"), "comp", "left").select("id", F.coalesce("up", "comp").alias("comp"))
+        edges = (edges.join(up, "a").select(F.col("up").alias("x"), F.col("b").alias("a")).join(up, "a")
+                 .select(F.col("x").alias("a"), F.col("up").alias("b")).where("a != b").distinct())
+        edges = stored(edges, "edges")
+        if edges.isEmpty():
+            return stored(groups, "groups")
+
+
+def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups.
 
-    members: id, band, bucket, n. groups: id, comp. The order of each bucket depends on ``turn``.
+    members: id, band, bucket, n. groups: id, comp for ids that have a link. The order of each bucket depends on ``turn``.
     Large buckets are dealt at random into parts of about PART texts.
     """
-    mixed = members.join(groups, "id")
-    if turn:
+    mixed = members.withColumn("comp", F.col("id"))
+    if groups is not None:
+        mixed = members.join(groups, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
         open_buckets = mixed.groupBy("band", "bucket").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
         mixed = mixed.join(open_buckets.select("band", "bucket"), ["band", "bucket"])
     draw = F.xxhash64("id", "band", F.lit(turn))
@@ -182,15 +205,12 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc
     members = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(sizes, ["band", "bucket"]), "members")
-    links, groups, turn = None, members.select("id").distinct().withColumn("comp", F.col("id")), 0
-    while True:
-        tried = stored(neighbour_pairs(members, groups, turn), "pairs")
-        found = confirm(tried, texts, source, threshold)
-        if found.isEmpty() and links is not None:
-            break
+    sets = stored(shingle_sets(source, members.select("id").distinct().join(texts.select("id", "key"), "id")), "shingle-sets")
+    links = groups = None
+    for turn in range(ROUNDS):
+        found = confirm(neighbour_pairs(members, groups, turn), texts, sets, threshold)
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(members.select("id").distinct(), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        turn += 1
+        groups = linked_groups(links)
 
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = ends.join(texts.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
