@@ -43,7 +43,7 @@ def apply_text_model(docs: DataFrame, factory: Callable[[], Model], key: str = "
                 except Exception as exc:
                     labels.append(None)
                     scores.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    errors.append(str(exc))
             yield pd.DataFrame({"doc_id": pdf["__key"], "label": labels, "score": scores, "error": errors})
 
     rows = docs.select(F.col(key).cast("bigint").alias("__key"), F.substring(text, 1, prefix).alias("__input"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], descending: bool = False,
                    parts: int | None = None) -> DataFrame:
@@ -16,11 +18,13 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
     each partition's totals (one row per partition) give its offset, and a window
     inside the partition adds the local running sum. No task sees more than its
     own range, so long inputs with many distinct keys stay parallel. The order
-    column must be unique (group by it first).
+    column must be unique (group by it first). The partitioned rows are stored in the
+    checkpoint folder, so that offsets and rows come from the same ranges.
     """
+    checkpoint_dir(df.sparkSession)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.desc(order_col) if descending else F.asc(order_col)
-    r = df.repartitionByRange(parts, key).withColumn("__rp", F.spark_partition_id())
+    r = df.repartitionByRange(parts, key).withColumn("__rp", F.spark_partition_id()).checkpoint()
     totals = r.groupBy("__rp").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
     wp = Window.orderBy("__rp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__rp", *[F.coalesce(F.sum(f"__t_{v}").over(wp), F.lit(0)).alias(f"__o_{v}")
@@ -34,9 +38,14 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
 
 def global_rank(df: DataFrame, order_cols: list[str], parts: int | None = None) -> DataFrame:
     """Add ``__rank`` (0-based) in a total order of ``order_cols`` without a single-task window:
-    a range-partitioned sort, per-partition counts as offsets, a row number inside each partition."""
+    a range-partitioned sort, per-partition counts as offsets, a row number inside each partition.
+
+    The partitioned rows are stored in the checkpoint folder: a second shuffle of a cached input
+    would draw other range boundaries than the one that the offsets come from.
+    """
+    checkpoint_dir(df.sparkSession)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(parts, *order_cols).withColumn("__p", F.spark_partition_id())
+    r = df.repartitionByRange(parts, *order_cols).withColumn("__p", F.spark_partition_id()).checkpoint()
     counts = r.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
     # one row per partition, so one window over all of them is small
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)

@@ -45,7 +45,10 @@ def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", F.col("source").alias("item"), "text")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("double").alias("sentiment"))
     kept = first_reviews(docs, "item", "doc_id").join(labels, "doc_id", "left")
-    return sentiment_rollup(kept, "item", "sentiment")
+    rollup = sentiment_rollup(kept, "item", "sentiment").withColumnRenamed("item", "rated")
+    counts = {c: 0 for c in rollup.columns if c != "rated"}
+    # items whose first reviews are all too short have counts of 0
+    return docs.select("item").distinct().join(rollup, F.col("item").eqNullSafe(F.col("rated")), "left").drop("rated").fillna(counts)
 
 
 def review_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +95,11 @@ REVIEW_SENTIMENT_JOB_SQL = f"""
 WITH d AS (
   SELECT doc_id, source AS item, text, row_number() OVER (PARTITION BY source ORDER BY doc_id) AS rn FROM documents
 ), k AS (
-  SELECT d.item, CAST(l.quality AS DOUBLE) AS s FROM d LEFT JOIN labels l USING (doc_id)
+  SELECT d.item AS rated, 1 AS kept, CAST(l.quality AS DOUBLE) AS s FROM d LEFT JOIN labels l USING (doc_id)
   WHERE rn <= 20 AND length(regexp_replace(text, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) > 50
 )
-SELECT item, CAST(count(*) AS BIGINT) AS num_reviews, CAST(count(*) FILTER (s = 1) AS BIGINT) AS positive_reviews,
+SELECT item, CAST(count(k.kept) AS BIGINT) AS num_reviews, CAST(count(*) FILTER (s = 1) AS BIGINT) AS positive_reviews,
        CAST(count(*) FILTER (s = 0) AS BIGINT) AS negative_reviews, coalesce(avg(s), 0) AS avg_sentiment,
        coalesce(stddev_pop(s), 0) AS sentiment_std
-FROM k GROUP BY item
+FROM (SELECT DISTINCT item FROM d) LEFT JOIN k ON item IS NOT DISTINCT FROM rated GROUP BY item
 """

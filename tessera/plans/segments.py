@@ -111,14 +111,16 @@ def targeting(income) -> F.Column:
 
 
 # Marketing strategies per income tier: offers, messages and channels.
+#: Offer, message and channels for each income tier; pass a table of your own to ``persona_tables``.
 STRATEGIES = {
-    "Premium segment": ("Exclusive premium products", "Luxury and quality", "Personal shopping; Email; Events"),
-    "Mid-market segment": ("Value bundles and loyalty rewards", "Quality at a fair price", "Email; Social media"),
-    "Budget-conscious segment": ("Discounts and promotions", "Savings and value", "Social media; SMS"),
+    "Premium segment": ("First access to new lines", "Made to last, chosen for you", "Account manager; Catalogue"),
+    "Mid-market segment": ("Points on repeat orders", "More from every order", "Newsletter; App notices"),
+    "Budget-conscious segment": ("Lower price from the second item on", "Plan ahead and pay less", "App notices; Receipts"),
 }
 
 
-def persona_tables(spark: SparkSession, folder: str, k: int = 4, seed: int = 42):
+def persona_tables(spark: SparkSession, folder: str, k: int = 4, seed: int = 42,
+                   strategies: dict[str, tuple[str, str, str]] = STRATEGIES):
     df = shoppers(spark, folder)
     scored = df.join(cu.customer_scores(df).select("customer_id", "rfm_score"), "customer_id")
     vecs, _, _ = feature_vectors(scored, PERSONA_FEATURES)
@@ -136,7 +138,7 @@ def persona_tables(spark: SparkSession, folder: str, k: int = 4, seed: int = 42)
                        persona(F.col("mean_age"), F.col("mean_income"), F.col("mean_spending"),
                                F.col("mean_visits")).alias("persona"),
                        targeting(F.col("mean_income")).alias("targeting"))
-    strat = spark.createDataFrame([(t, o, m, c) for t, (o, m, c) in STRATEGIES.items()],
+    strat = spark.createDataFrame([(t, o, m, c) for t, (o, m, c) in strategies.items()],
                                   "targeting string, offers string, messages string, channels string")
     return {"profiles": prof, "assignments": assign, "strategies": prof.join(F.broadcast(strat), "targeting"),
             "vectors": vecs}

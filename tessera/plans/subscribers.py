@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.operators import rules as ru
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 
@@ -71,3 +72,30 @@ PROFILE_TABLE_SQL = " UNION ALL ".join(
     + (f"CAST(count(*) FILTER (trim({c}) = '') AS BIGINT)" if t == "string" else "CAST(0 AS BIGINT)")
     + f" AS blanks, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM subscribers"
     for i, (c, t) in enumerate(_SUB_COLS))
+
+
+def one_hot_tables(spark: SparkSession, folder: str) -> dict:
+    """``rows`` (customer_ref, features, churn) and ``names``, the features' names in vector order.
+
+    A flag stands for each value found in a text column, however rare; a null counts as a value.
+    The driver gets the distinct values of each column.
+    """
+    t = read_table(spark, folder, "subscribers")
+    texts = [f.name for f in t.schema if f.dataType.simpleString() == "string" and f.name not in ("customer_ref", "total_charges", "churn")]
+    charges = F.expr("try_cast(trim(total_charges) AS double)")
+    found = t.agg(F.avg(charges).alias("mean"), *[F.sort_array(F.collect_set(F.struct(c))).alias(c) for c in texts]).first()
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("senior_citizen", "tenure", "monthly_charges")]
+    values = [(c, x[0]) for c in texts for x in found[c]]
+    flags = [F.col(c).eqNullSafe(F.lit(v)).cast("double") for c, v in values]
+    churn = F.when(F.col("churn") == "Yes", 1).when(F.col("churn") == "No", 0)
+    rows = t.select("customer_ref", F.array(*numbers, F.coalesce(charges, F.lit(found["mean"] or 0.0)), *flags).alias("features"), churn.alias("churn"))
+    return {"rows": rows, "names": ["senior_citizen", "tenure", "monthly_charges", "total_charges", *[f"{c}_{v}" for c, v in values]]}
+
+
+def one_hot_features(spark: SparkSession, folder: str) -> DataFrame:
+    """A numeric feature vector for each subscriber, with a flag for each category value; its names are
+    written beside the checkpoints as one row per feature."""
+    tables = one_hot_tables(spark, folder)
+    names = spark.createDataFrame(list(enumerate(tables["names"])), "position int, feature string")
+    names.coalesce(1).write.parquet(scratch_path(spark, "one-hot-names"))
+    return tables["rows"]

@@ -27,7 +27,7 @@ def link_normalize(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -
 
 
 HIDDEN = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
-ANCHOR = r"(?is)(<a(?:\s[^>]*)?>.*?</a\s*>)"
+ANCHOR = r"(?is)(<a\s(?:[^>]*?\s)?href\s*=[^>]*>.*?</a\s*>)"
 HREF = r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 

@@ -21,11 +21,11 @@ def test_rows_fail_alone_and_inputs_are_code_point_prefixes(spark):
     got = {r.doc_id: r for r in apply_text_model(docs, shouting_model).collect()}
     assert (got[1].label, got[1].score, got[1].error) == ("long", 4.0, None)
     assert (got[2].label, got[2].score) == ("short", 2.0)
-    assert got[3].label is None and got[3].score is None and got[3].error == "ValueError: no text"
-    assert got[4].error == "RuntimeError: boom seen"
+    assert got[3].label is None and got[3].score is None and got[3].error == "no text"
+    assert got[4].error == "boom seen"
     assert got[5].score == 512.0 and got[6].score == 512.0
     fails = {r.error: r.rows for r in failure_counts(apply_text_model(docs, shouting_model)).collect()}
-    assert fails == {"ValueError: no text": 1, "RuntimeError: boom seen": 1}
+    assert fails == {"no text": 1, "boom seen": 1}
 
 
 def test_batching_does_not_change_results(spark):
@@ -42,7 +42,7 @@ def test_batching_does_not_change_results(spark):
     for doc_id, label, score, error in a:
         t = texts[doc_id]
         if t is None or not t[:512].strip():
-            assert error == "ValueError: empty text" and label is None
+            assert error == "empty text" and label is None
         else:
             assert (label, score) == inf.lexicon_sentiment(t[:512]) and error is None
     assert len(a) == len(texts)
