@@ -5,9 +5,10 @@ pairs. Bayesian pruning then compares the two signatures a few values at a time
 soon as the posterior probability that it reaches the threshold falls below a tolerance. The pairs
 that are left are verified on their whole sets of shingles.
 
-Pairs within a bucket would grow with the square of its size. So each text is paired with its
-neighbours in a random order of the bucket, another order in each band. Where texts of one bucket are
-still in different groups, further rounds put them in new orders.
+Pairs within a bucket would grow with the square of its size. So the texts of a bucket are put in
+order of further MinHash values, which brings the most similar ones together, and each is paired with
+its neighbours. Where texts of one bucket are still in different groups, further rounds put them in
+new orders, unless all of its pairs have been tried.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ BANDS, ROWS = 30, 6  # two texts at the threshold share no band with a probabili
 STEP = 20
 NEIGHBOURS = 2
 ROUNDS = 3
-PART = 64  # texts of a bucket that are put in order together, about
+PART = 512  # texts of a bucket that are put in order together, about
 TOLERANCE = 1e-6
 SALTS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -122,32 +123,35 @@ def shingle_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text ids whose similarity is at least ``threshold``.
+    """The pairs (a, b) of text ids whose similarity is at least ``threshold``, with both texts' copies.
 
-    texts: id, signature. sets: id, set.
+    texts: id, copies, signature. sets: id, set.
     """
     least = least_matches(threshold)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), len(SALTS)) for c in ("left", "right"))
-            yield batch.loc[still_possible(left, right, least), ["a", "b"]]
+            left, right = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), len(SALTS)) for c in ("a_signature", "b_signature"))
+            yield batch.loc[still_possible(left, right, least), ends]
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             good = []
-            for left, right in zip(batch["left"], batch["right"]):
+            for left, right in zip(batch["a_set"], batch["b_set"]):
                 both = np.concatenate([np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)])
                 union = len(np.unique(both))
                 good.append(len(both) - union >= threshold * union)
-            yield batch.loc[good, ["a", "b"]]
+            yield batch.loc[good, ends]
 
-    def sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        return (pairs.join(table.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
-                .join(table.select(F.col("id").alias("b"), F.col(column).alias("right")), "b").select("a", "b", "left", "right"))
+    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(table.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in table.columns if c != "id"]), end)
+        return pairs
 
-    likely = sides(pairs, texts, "signature").mapInPandas(prune, "a long, b long")
-    return stored(sides(likely, sets, "set").mapInPandas(verify, "a long, b long"), "links")
+    ends = ["a", "b", "a_copies", "b_copies"]
+    schema = ", ".join(f"{c} long" for c in ends)
+    likely = with_both(pairs, texts.select("id", "copies", "signature")).mapInPandas(prune, schema)
+    return stored(with_both(likely, sets).mapInPandas(verify, schema), "links")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Each round merges every id into its smallest neighbour and keeps the links between what is left.
     Ids are hashes, so a round leaves a fraction of them.
     """
-    edges, groups = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), None
+    edges, groups = links.select("a", "b").union(links.select("b", "a")), None
     while True:
         up = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "parents")
         if groups is None:
@@ -173,9 +177,12 @@ def linked_groups(links: DataFrame) -> DataFrame:
 def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups.
 
-    members: id, band, bucket, n. groups: id, comp for ids that have a link. The order of each bucket depends on ``turn``.
-    Large buckets are dealt at random into parts of about PART texts.
+    members: id, band, bucket, n, further (MinHash values of another band). groups: id, comp for ids that have a link.
+    The order of each bucket depends on ``turn``. Large buckets are dealt at random into parts of about PART texts.
+    Each turn looks at one more neighbour, and leaves out buckets so small that the last one tried all their pairs.
     """
+    neighbours = NEIGHBOURS + turn
+    members = members.where(F.col("n") > neighbours) if turn else members
     mixed = members.withColumn("comp", F.col("id"))
     if groups is not None:
         mixed = members.join(groups, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
@@ -183,8 +190,8 @@ def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) ->
         mixed = mixed.join(open_buckets.select("band", "bucket"), ["band", "bucket"])
     draw = F.xxhash64("id", "band", F.lit(turn))
     parts = F.pmod(F.shiftright(draw, 20), F.ceil(F.col("n") / PART))
-    order = Window.partitionBy("band", "bucket", parts).orderBy(draw, "id")
-    after = F.array(*[F.lead(F.struct("id", "comp"), i + 1).over(order) for i in range(NEIGHBOURS)])
+    order = Window.partitionBy("band", "bucket", parts).orderBy(F.concat(F.substring("further", 1 + 6 * turn, 16), "further"), draw, "id")
+    after = F.array(*[F.lead(F.struct("id", "comp"), i + 1).over(order) for i in range(neighbours)])
     return (mixed.select("id", "comp", after.alias("after")).select("id", "comp", F.explode("after").alias("x")).where(F.col("comp") != F.col("x.comp"))
             .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct())
 
@@ -202,18 +209,22 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc
         F.min("key").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "texts")
     texts = texts.withColumn("key", F.col("id")).withColumn("id", F.xxhash64("words"))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    members = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
+    further = F.expr(f"substring(signature, {2 * ROWS} * ((band + 1) % {BANDS - 1}) + 1, 16)")
+    members = texts.select("id", "signature", F.posexplode("bands").alias("band", "bucket")).select("id", "band", "bucket", further.alias("further"))
     sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(sizes, ["band", "bucket"]), "members")
     sets = stored(shingle_sets(source, members.select("id").distinct().join(texts.select("id", "key"), "id")), "shingle-sets")
-    links = groups = None
+    tried = links = groups = None
     for turn in range(ROUNDS):
-        found = confirm(neighbour_pairs(members, groups, turn), texts, sets, threshold)
-        links = found if links is None else links.unionByName(found)
+        pairs = neighbour_pairs(members, groups, turn)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        tried = tried.unionByName(pairs) if tried else pairs
+        found = confirm(pairs, texts, sets, threshold)
+        links = links.unionByName(found) if links else found
         groups = linked_groups(links)
 
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = ends.join(texts.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
+    ends = links.select(F.col("a").alias("id"), F.col("b_copies").alias("copies")).union(links.select("b", "a_copies"))
+    linked = ends.groupBy("id").agg(F.sum("copies").alias("linked"))
     classes = texts.select("id", "key", "words", "copies").join(groups, "id", "left").join(linked, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
     smallest = classes.groupBy("comp").agg(F.min("key").alias("class_id"))
     classes = classes.join(smallest, "comp").select("words", "class_id", F.col("key").alias("copy_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
