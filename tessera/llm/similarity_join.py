@@ -160,20 +160,29 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Each round merges every id into its smallest neighbour and keeps the links between what is left.
     Ids are hashes, so a round leaves a fraction of them.
     """
-    edges, groups = links.select("a", "b").union(links.select("b", "a")), None
+    links, groups = links.select("a", "b"), None
     while True:
-        up = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "parents")
+        both = links.union(links.select("b", "a"))
+        up = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")), "parents")
         if groups is None:
-            groups = up.select(F.col("a").alias("id"), F.col("up").alias("comp"))
+            groups = up.toDF("id", "comp")
         else:
-            groups = groups.join(up.withColumnRenamed("a", "comp"), "comp", "left").select("id", F.coalesce("up", "comp").alias("comp"))
-        edges = (edges.join(up, "a").select(F.col("up").alias("x"), F.col("b").alias("a")).join(up, "a")
-                 .select(F.col("x").alias("a"), F.col("up").alias("b")).where("a != b").distinct())
-        edges = stored(edges, "edges")
-        if edges.isEmpty():
+            groups = groups.join(up.toDF("comp", "up"), "comp", "left").select("id", F.coalesce("up", "comp").alias("comp"))
+        links = links.join(up.toDF("a", "x"), "a").join(up.toDF("b", "y"), "b").where("x != y")
+        links = stored(links.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "group-links")
+        if links.isEmpty():
             return stored(groups, "groups")
 
 
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (id, comp) after more links (a, b), of which only the groups they touch are worked on."""
+    ids = links.select("a").union(links.select("b")).distinct().toDF("id")
+    groups = stored(groups.join(ids, "id", "full").select("id", F.coalesce("comp", "id").alias("comp")), "groups")
+    between = links.select("a", "b").join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").where("x != y")
+    up = linked_groups(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    return stored(groups.join(up.toDF("comp", "up"), "comp", "left").select("id", F.coalesce("up", "comp").alias("comp")), "groups")
+
+
 def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups.
 
@@ -189,8 +198,10 @@ def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) ->
         open_buckets = mixed.groupBy("band", "bucket").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
         mixed = mixed.join(open_buckets.select("band", "bucket"), ["band", "bucket"])
     draw = F.xxhash64("id", "band", F.lit(turn))
-    parts = F.pmod(F.shiftright(draw, 20), F.ceil(F.col("n") / PART))
-    order = Window.partitionBy("band", "bucket", parts).orderBy(F.concat(F.substring("further", 1 + 6 * turn, 16), "further"), draw, "id")
+    part = F.pmod(F.shiftright(draw, 20), F.ceil(F.col("n") / PART))
+    # dealt by part as well: else the rows stay as the join above left them, a whole bucket in one task
+    mixed = mixed.withColumn("part", part).repartition("band", "bucket", "part")
+    order = Window.partitionBy("band", "bucket", "part").orderBy(F.concat(F.substring("further", 1 + 6 * turn, 16), "further"), draw, "id")
     after = F.array(*[F.lead(F.struct("id", "comp"), i + 1).over(order) for i in range(neighbours)])
     return (mixed.select("id", "comp", after.alias("after")).select("id", "comp", F.explode("after").alias("x")).where(F.col("comp") != F.col("x.comp"))
             .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct())
@@ -221,7 +232,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc
         tried = tried.unionByName(pairs) if tried else pairs
         found = confirm(pairs, texts, sets, threshold)
         links = links.unionByName(found) if links else found
-        groups = linked_groups(links)
+        groups = merged_groups(groups, found) if groups else linked_groups(found)
 
     ends = links.select(F.col("a").alias("id"), F.col("b_copies").alias("copies")).union(links.select("b", "a_copies"))
     linked = ends.groupBy("id").agg(F.sum("copies").alias("linked"))
