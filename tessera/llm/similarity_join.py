@@ -123,7 +123,7 @@ def shingle_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text ids whose similarity is at least ``threshold``, with both texts' copies.
+    """The pairs (a, b, a_comp, b_comp) of text ids whose similarity is at least ``threshold``, with both texts' copies.
 
     texts: id, copies, signature. sets: id, set.
     """
@@ -148,7 +148,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: floa
             pairs = pairs.join(table.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in table.columns if c != "id"]), end)
         return pairs
 
-    ends = ["a", "b", "a_copies", "b_copies"]
+    ends = ["a", "b", "a_comp", "b_comp", "a_copies", "b_copies"]
     schema = ", ".join(f"{c} long" for c in ends)
     likely = with_both(pairs, texts.select("id", "copies", "signature")).mapInPandas(prune, schema)
     return stored(with_both(likely, sets).mapInPandas(verify, schema), "links")
@@ -175,16 +175,17 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
 
 def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups (id, comp) after more links (a, b), of which only the groups they touch are worked on."""
-    ids = links.select("a").union(links.select("b")).distinct().toDF("id")
-    groups = stored(groups.join(ids, "id", "full").select("id", F.coalesce("comp", "id").alias("comp")), "groups")
-    between = links.select("a", "b").join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").where("x != y")
-    up = linked_groups(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    return stored(groups.join(up.toDF("comp", "up"), "comp", "left").select("id", F.coalesce("up", "comp").alias("comp")), "groups")
+    """The groups (id, comp) after more links between the groups a_comp and b_comp, the only ones worked on.
+
+    An id without a link so far is its own group, which has no row yet.
+    """
+    up = linked_groups(links.select(F.col("a_comp").alias("a"), F.col("b_comp").alias("b")).distinct())
+    merged = groups.join(up.toDF("comp", "up"), "comp", "full")
+    return stored(merged.select(F.coalesce("id", "comp").alias("id"), F.coalesce("up", "comp").alias("comp")), "groups")
 
 
 def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups.
+    """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups, a_comp and b_comp.
 
     members: id, band, bucket, n, further (MinHash values of another band). groups: id, comp for ids that have a link.
     The order of each bucket depends on ``turn``. Large buckets are dealt at random into parts of about PART texts.
@@ -203,8 +204,9 @@ def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) ->
     mixed = mixed.withColumn("part", part).repartition("band", "bucket", "part")
     order = Window.partitionBy("band", "bucket", "part").orderBy(F.concat(F.substring("further", 1 + 6 * turn, 16), "further"), draw, "id")
     after = F.array(*[F.lead(F.struct("id", "comp"), i + 1).over(order) for i in range(neighbours)])
-    return (mixed.select("id", "comp", after.alias("after")).select("id", "comp", F.explode("after").alias("x")).where(F.col("comp") != F.col("x.comp"))
-            .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct())
+    ends = mixed.select(F.struct("id", "comp").alias("x"), after.alias("after")).select("x", F.explode("after").alias("y")).where("x.comp != y.comp")
+    ends = ends.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    return ends.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.comp").alias("a_comp"), F.col("y.comp").alias("b_comp")).distinct()
 
 
 def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
