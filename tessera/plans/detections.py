@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.results import finish_job
 from tessera.sources.tables import read_table
 
 MIN_CONFIDENCE = 0.5
@@ -39,11 +40,6 @@ def frame_summary(frames: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
         cm.alias("mean_confidence"), cs.alias("std_confidence"), am.alias("mean_area"), as_.alias("std_area"))
 
 
-def detection_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per frame: detections at confidence >= 0.5, distinct classes, confidence and box-area statistics."""
-    return frame_summary(read_table(spark, folder, "frame_detections"))
-
-
 def detection_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Side tables: quarantined frames, kept detections with class names, counts per class and camera.
 
@@ -64,6 +60,15 @@ def detection_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             "per_class_camera": per_class_camera}
 
 
+def detection_report_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Per frame: detections at confidence >= 0.5, distinct classes, confidence and box-area statistics.
+
+    Under ``path`` it saves this ``summary``, the ``quarantine`` of frames without a detection list, the
+    kept ``detections`` and their number ``per_class_camera``.
+    """
+    return finish_job(spark, "detection-report-job", detection_tables(spark, folder), "summary", path)
+
+
 # DuckDB statements giving the same results over the tables registered as views.
 DETECTION_REPORT_JOB_SQL = """
 WITH k AS (

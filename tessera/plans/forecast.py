@@ -10,8 +10,6 @@ functions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import series as se
 from tessera.plans.prices import LOOKBACK, lookback_samples
+from tessera.sources.results import finish_job
 from tessera.sources.tables import price_bars
 
 HORIZON = 30
@@ -107,17 +106,12 @@ def price_forecast_tables(spark: SparkSession, folder: str) -> dict:
             "forecast": forecasts(bars, scaler, model), "indicators": se.indicators(bars)}
 
 
-def price_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """30 recursive next-close forecasts per symbol from one lookback model trained on all symbols."""
-    return price_forecast_tables(spark, folder)["forecast"]
-
+def price_forecast_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """30 recursive next-close forecasts per symbol from one lookback model trained on all symbols.
 
-def write_price_forecast(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    """Write indicators, test metrics, forecasts, the fitted scaler and the model under ``out_dir``."""
+    Under ``path`` it saves these as ``forecast``, the ``indicators``, the test ``metrics``, the fitted
+    ``scaler`` and the ``model``.
+    """
     t = price_forecast_tables(spark, folder)
-    t["indicators"].write.mode("overwrite").parquet(os.path.join(out_dir, "indicators"))
-    t["metrics"].write.mode("overwrite").json(os.path.join(out_dir, "metrics"))
-    t["forecast"].write.mode("overwrite").parquet(os.path.join(out_dir, "forecast"))
-    t["scaler"].write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
-    t["model"].write().overwrite().save(os.path.join(out_dir, "model"))
-    return t
+    del t["bars"]
+    return finish_job(spark, "price-forecast-job", t, "forecast", path)

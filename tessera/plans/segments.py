@@ -12,6 +12,7 @@ from tessera.operators import prep
 from tessera.operators import quantiles as quant
 from tessera.plans.points import micro_clusters, vectors
 from tessera.plans.shoppers import shoppers
+from tessera.sources.results import finish_job, read_settings
 
 SEGMENT_FEATURES = ["age", "income", "spending_score", "purchase_frequency", "avg_order_value",
                     "days_since_last_purchase", "total_purchases", "online_visits"]
@@ -50,12 +51,18 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans_segments_tables(spark, folder)[0]
 
 
+K_SCAN_SCHEMA = "k int, inertia double, silhouette double, calinski_harabasz double, best boolean"
+
+
 def k_scan(spark: SparkSession, vecs: DataFrame, key: str, ks: list[int], starts: int = 10, seed: int = 42,
-           sample_size: int | None = None) -> tuple[list[dict], dict]:
-    """Inertia, silhouette and Calinski-Harabasz of the best k-means run for every k, all runs together."""
+           squared: bool = False) -> tuple[list[dict], dict]:
+    """Inertia, silhouette and Calinski-Harabasz of the best k-means run for every k, all runs together.
+
+    ``squared`` takes the silhouette by squared distance, whose cost grows with the rows, not their square.
+    """
     best = cl.multi_kmeans(vecs, "v", key, ks, starts, seed)
     lab = _all_labels(vecs, key, ks, best)
-    sil = cl.silhouettes(lab, key, "v", "labs", sample_size, seed)
+    sil = cl.squared_silhouettes(lab, "v", "labs") if squared else cl.silhouettes(lab, key, "v", "labs", None, seed)
     rows = []
     for i, k in enumerate(ks):
         m = cl.cluster_moments(lab.select("v", F.col("labs")[i].alias("c")), "v", "c")
@@ -89,9 +96,7 @@ def choose_k(spark: SparkSession, folder: str) -> DataFrame:
     """k-means of the vectors for k = 2..10 scored by inertia, silhouette and Calinski-Harabasz."""
     vecs = vectors(spark, folder).select("vec_id", "v").cache()
     rows, _ = k_scan(spark, vecs, "vec_id", list(range(2, 11)))
-    return spark.createDataFrame([(r["k"], r["inertia"], r["silhouette"], r["calinski_harabasz"], r["best"])
-                                  for r in rows],
-                                 "k int, inertia double, silhouette double, calinski_harabasz double, best boolean")
+    return spark.createDataFrame([tuple(r.values()) for r in rows], K_SCAN_SCHEMA)
 
 
 PERSONA_FEATURES = SEGMENT_FEATURES + ["rfm_score"]
@@ -110,8 +115,7 @@ def targeting(income) -> F.Column:
             .otherwise("Budget-conscious segment"))
 
 
-# Marketing strategies per income tier: offers, messages and channels.
-#: Offer, message and channels for each income tier; pass a table of your own to ``persona_tables``.
+# Offer, message and channels for each income tier; pass a table of your own to ``persona_tables``.
 STRATEGIES = {
     "Premium segment": ("First access to new lines", "Made to last, chosen for you", "Account manager; Catalogue"),
     "Mid-market segment": ("Points on repeat orders", "More from every order", "Newsletter; App notices"),
@@ -144,9 +148,16 @@ def persona_tables(spark: SparkSession, folder: str, k: int = 4, seed: int = 42,
             "vectors": vecs}
 
 
-def persona_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Four shopper segments with size, share, mean attributes, persona and targeting."""
-    return persona_tables(spark, folder)["profiles"]
+def persona_segmentation_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Four shopper segments with size, share, mean attributes, persona and targeting.
+
+    Under ``path`` it saves these ``profiles``, the ``assignments``, the ``strategies`` of each segment and
+    the quality of ``k_scan`` for 2 to 10 segments.
+    """
+    t = persona_tables(spark, folder)
+    rows, _ = k_scan(spark, t.pop("vectors"), "customer_id", list(range(2, 11)), squared=True)
+    t["k_scan"] = spark.createDataFrame([tuple(r.values()) for r in rows], K_SCAN_SCHEMA)
+    return finish_job(spark, "persona-job", t, "profiles", path)
 
 
 def segmentation_features(df: DataFrame) -> DataFrame:
@@ -166,50 +177,68 @@ CLUSTER_FEATURES = ["age", "income", "spending_score", "purchase_frequency", "av
 
 def segmentation_tables(spark: SparkSession, folder: str, seed: int = 42, max_clusters: int = 8,
                         micro: int = 200) -> dict:
-    """Run configuration: seed and max_clusters. Candidates are k-means for k = 2..max_clusters and
-    Ward clusterings of k-means micro-clusters for the same k; the best silhouette wins, first on ties."""
-    df = shoppers(spark, folder)
-    feats = segmentation_features(df).cache()
+    """Run configuration: seed and max_clusters.
+
+    Candidates are k-means for k = 2..max_clusters, and density-based and Ward groups of the centres
+    of ``micro`` small clusters. The best silhouette over all customers wins, the first on ties.
+    Each candidate is a list of centres with their segments, and so is the saved model.
+    """
+    feats = segmentation_features(shoppers(spark, folder)).cache()
     num = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
     means = prep.column_means(num, CLUSTER_FEATURES)
     filled = prep.impute(num, means)
     fences = prep.quartile_fences(filled, CLUSTER_FEATURES)
-    clamped = prep.winsorize(filled, fences)
-    stats = prep.standard_stats(clamped, CLUSTER_FEATURES)
-    vecs = prep.standardize(clamped, stats).select("customer_id", F.array(*CLUSTER_FEATURES).alias("v")).cache()
+    stats = prep.standard_stats(prep.winsorize(filled, fences), CLUSTER_FEATURES)
+    vecs = segment_vectors(feats, means, fences, stats).cache()
     ks = list(range(2, max_clusters + 1))
-    km = cl.multi_kmeans(vecs, "v", "customer_id", ks + [micro], 10, seed)
-    micro_c = km.pop(micro)["centres"]
-    micro_lab = cl.assign(vecs, "v", micro_c, "micro")
-    weights = np.zeros(len(micro_c))
-    for r in micro_lab.groupBy("micro").count().collect():
+    km = cl.multi_kmeans(vecs, "v", "customer_id", ks, 10, seed)
+    small = cl.multi_kmeans(vecs, "v", "customer_id", [micro], 1, seed)[micro]["centres"]
+    weights = np.zeros(len(small))
+    for r in cl.assign(vecs, "v", small, "micro").groupBy("micro").count().collect():
         weights[r["micro"]] = r["count"]
-    live = weights > 0
-    merges = cl.ward_merges(micro_c[live], weights[live])
-    ward_cuts = {k: cl.cut_tree(int(live.sum()), merges, k) for k in ks}
-    names = [f"kmeans_{k}" for k in ks] + [f"ward_{k}" for k in ks]
-    kcents = [km[k]["centres"] for k in ks]
+    small, weights = small[weights > 0], weights[weights > 0]
+    merges = cl.ward_merges(small, weights)
+    candidates = {f"kmeans_{k}": (km[k]["centres"], np.arange(len(km[k]["centres"]))) for k in ks}
+    candidates["density"] = small, cl.density_groups(small)
+    candidates |= {f"ward_{k}": (small, cl.cut_tree(len(small), merges, k)) for k in ks}
+    lab = nearest_segments(vecs, list(candidates.values())).cache()
+    scores = cl.squared_silhouettes(lab, "v", "segments")
+    search = spark.createDataFrame([(n, float(s)) for n, s in zip(candidates, scores)], "candidate string, silhouette double")
+    best = int(np.argmax(scores))
+    winner = list(candidates)[best]
+    seg = lab.select("customer_id", F.col("segments")[best].cast("int").alias("segment"))
+    centres = spark.createDataFrame([(c.tolist(), int(s)) for c, s in zip(*candidates[winner])], "centre array<double>, segment int")
+    return {"profiles": segment_profiles(feats.join(seg, "customer_id")), "assignments": seg, "search": search,
+            "centres": centres, "winner": winner, "seed": seed, "max_clusters": max_clusters,
+            "means": means, "fences": fences, "stats": stats}
+
+
+def segment_vectors(feats: DataFrame, means: dict, fences: dict, stats: dict) -> DataFrame:
+    """(customer_id, v): features filled, clamped to their fences and standardized."""
+    num = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
+    clamped = prep.winsorize(prep.impute(num, means), fences)
+    return prep.standardize(clamped, stats).select("customer_id", F.array(*CLUSTER_FEATURES).alias("v"))
+
 
+def nearest_segments(vecs: DataFrame, models: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(customer_id, v, segments): for each model the segment of the nearest centre."""
     def run(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            labs = [np.argmin(cl._sqdist(x, c), axis=1) for c in kcents]
-            mic = np.argmin(cl._sqdist(x, micro_c[live]), axis=1)
-            labs += [ward_cuts[k][mic] for k in ks]
-            out = pdf[["customer_id", "v"]].copy()
-            out["labs"] = list(np.stack(labs, axis=1).astype(np.int64))
-            yield out
+            x = np.stack(pdf["v"].to_numpy()) if len(pdf) else np.empty((0, len(CLUSTER_FEATURES)))
+            found = [segments[np.argmin(cl._sqdist(x, centres), axis=1)] for centres, segments in models]
+            yield pdf.assign(segments=list(np.stack(found, axis=1).astype(np.int64)))
 
-    lab = vecs.mapInPandas(run, "customer_id long, v array<double>, labs array<long>").cache()
-    sil = cl.silhouettes(lab, "customer_id", "v", "labs", 10_000, seed)
-    search = spark.createDataFrame([(n, float(s)) for n, s in zip(names, sil)], "candidate string, silhouette double")
-    best_i = int(np.argmax(sil))
-    seg = lab.select("customer_id", F.col("labs")[best_i].cast("int").alias("segment"))
-    prof = segment_profiles(feats.join(seg, "customer_id"))
-    return {"profiles": prof, "assignments": seg, "search": search, "winner": names[best_i],
-            "preprocessing": {"means": means, "fences": fences, "stats": stats}}
+    return vecs.mapInPandas(run, "customer_id long, v array<double>, segments array<long>")
+
+
+def assign_segments(feats: DataFrame, path: str) -> DataFrame:
+    """(customer_id, segment) by the model that ``segmentation_job`` saved, for rows of ``segmentation_features``."""
+    spark = feats.sparkSession
+    run = read_settings(spark, path)
+    rows = spark.read.parquet(f"{path}/centres").collect()
+    model = np.array([r["centre"] for r in rows]), np.array([r["segment"] for r in rows])
+    vecs = segment_vectors(feats, run["means"], run["fences"], run["stats"])
+    return nearest_segments(vecs, [model]).select("customer_id", F.col("segments")[0].cast("int").alias("segment"))
 
 
 def segment_profiles(j: DataFrame) -> DataFrame:
@@ -234,6 +263,10 @@ def segment_profiles(j: DataFrame) -> DataFrame:
                     label("mean_engagement", "qe").alias("engagement_tier"))
 
 
-def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer segments with size, share, mean value, engagement, risk and their tiers."""
-    return segmentation_tables(spark, folder)["profiles"]
+def segmentation_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Customer segments with size, share, mean value, engagement, risk and their tiers.
+
+    Under ``path`` it saves these ``profiles``, the ``assignments``, the ``search`` scores of all
+    candidates, and the model with its preparation.
+    """
+    return finish_job(spark, "segmentation-job", segmentation_tables(spark, folder), "profiles", path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import bootstrap as bs
 from tessera.operators import customers as cu
 from tessera.operators import prep
+from tessera.sources.results import finish_job
 from tessera.sources.tables import read_table
 
 SPLIT = "2025-10-01"
@@ -32,10 +33,14 @@ def clv_tables(spark: SparkSession, folder: str, seed: int = 42, replicates: int
     coefs = bs.bootstrap_linear(z, "customer_id", FEATURES, "target", replicates, seed)
     summary = bs.summarize(spark, coefs, ["intercept"] + FEATURES)
     pred = z.select("customer_id", bs.mean_prediction(z, FEATURES, coefs, 100).alias("predicted_value"))
-    return {"summary": summary, "rfm": data, "predictions": pred, "dropped_lines": dropped, "coefficients": coefs}
+    return {"summary": summary, "rfm": data, "predictions": pred, "dropped_lines": dropped, "coefficients": coefs.tolist()}
 
 
-def clv_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
+def clv_bootstrap_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Per coefficient of a bootstrapped least-squares model of later spend on earlier RFM: mean,
-    sigma and 95% interval."""
-    return clv_tables(spark, folder)["summary"]
+    sigma and 95% interval.
+
+    Under ``path`` it saves this ``summary``, the ``rfm`` table, the number of dropped lines and the
+    ``predictions`` for every customer.
+    """
+    return finish_job(spark, "customer-value-job", clv_tables(spark, folder), "summary", path)

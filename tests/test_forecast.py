@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
 from tessera.plans import forecast as fc
@@ -10,8 +11,8 @@ from tests.conftest import table_folder
 def test_forecast_rows_quality_and_saved_parts(spark):
     folder = table_folder("odd")
     out = scratch_path(spark, "test-forecast")
-    t = fc.write_price_forecast(spark, folder, out)
-    rows = t["forecast"].collect()
+    t = fc.price_forecast_tables(spark, folder)
+    rows = fc.price_forecast_job(spark, folder, out).collect()
     symbols = {r.symbol for r in t["bars"].groupBy("symbol").count().where("count >= 60").collect()}
     assert {(r.symbol, r.horizon) for r in rows} == {(s, h) for s in symbols for h in range(1, 31)}
     assert all(r.forecast_close > 0 for r in rows)
@@ -19,7 +20,7 @@ def test_forecast_rows_quality_and_saved_parts(spark):
     assert m.rmse <= 1.5 * m.previous_close_rmse
     assert abs(m.rmse ** 2 - m.mse) < 1e-9 and m.r2 <= 1.0
     model = LinearRegressionModel.load(os.path.join(out, "model"))
-    assert list(model.coefficients) == list(t["model"].coefficients)
+    assert list(model.coefficients) == pytest.approx(list(t["model"].coefficients))
     assert spark.read.parquet(os.path.join(out, "scaler")).count() == t["scaler"].count()
     assert spark.read.parquet(os.path.join(out, "indicators")).count() == t["bars"].count()
 

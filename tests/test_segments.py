@@ -1,6 +1,8 @@
 import numpy as np
 
+from tessera.operators import cluster
 from tessera.plans import segments
+from tessera.session import scratch_path
 from tests.conftest import table_folder
 
 
@@ -31,6 +33,47 @@ def test_choose_k_has_one_best(spark):
     assert all(-1 <= r.silhouette <= 1 and r.inertia > 0 for r in rows)
 
 
+def test_squared_silhouettes_equal_brute_force(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(60, 3)) + np.repeat(np.eye(3) * 4, 20, axis=0)
+    labels = np.column_stack([np.repeat([0, 1, 2], 20), rng.integers(-1, 3, 60), np.zeros(60, int), np.r_[9, np.zeros(59, int)]])
+    rows = spark.createDataFrame([(a.tolist(), b.tolist()) for a, b in zip(x, labels)], "v array<double>, labs array<long>")
+    got = cluster.squared_silhouettes(rows.repartition(5), "v", "labs")
+    apart = ((x[:, None] - x[None]) ** 2).sum(-1)
+    for j in (0, 1, 3):
+        lab, scores = labels[:, j], []
+        for i in range(60):
+            means = {c: apart[i, lab == c].sum() / max((lab == c).sum() - (c == lab[i]), 1) for c in set(lab)}
+            a = means.pop(lab[i])
+            b = min(means.values())
+            scores.append((b - a) / max(a, b) if (lab == lab[i]).sum() > 1 else 0)
+        assert np.isclose(got[j], np.mean(scores))
+    assert got[2] == -1
+
+
+def test_density_groups_separate_clumps_and_noise():
+    rng = np.random.default_rng(0)
+    clumps = [rng.normal(size=(40, 2)) * 0.1 + centre for centre in ([0, 0], [10, 0])]
+    got = cluster.density_groups(np.vstack([*clumps, [[5.0, 50.0]]]))
+    assert got[-1] == -1 and set(got[:40]) - {-1} != set(got[40:80]) - {-1} and (got >= 0).mean() > 0.8
+
+
+def test_saved_segmentation_assigns_the_same_segments(spark):
+    f, path = table_folder("sf0.01"), scratch_path(spark, "test-segments")
+    rows = {r["segment"]: r for r in segments.segmentation_job(spark, f, path).collect()}
+    feats = segments.segmentation_features(segments.shoppers(spark, f))
+    saved = spark.read.parquet(f"{path}/assignments").toPandas().set_index("customer_id")["segment"]
+    again = segments.assign_segments(feats, path).toPandas().set_index("customer_id")["segment"]
+    assert (again.loc[saved.index] == saved).all() and len(again) == len(saved)
+    assert spark.read.parquet(f"{path}/search").count() == 15
+    values = feats.select("customer_id", "clv", "engagement", "risk").toPandas().set_index("customer_id").astype(float)
+    for segment, part in values.groupby(saved):
+        for name, tier in (("clv", "value_tier"), ("engagement", "engagement_tier"), ("risk", "risk_tier")):
+            half, high = part[name].quantile([0.5, 0.75])
+            mean = part[name].mean()
+            assert rows[segment][tier] == ("high" if mean > high else "medium" if mean > half else "low")
+
+
 def test_segmentation_job_covers_every_customer(spark):
     f = table_folder("sf0.01")
     rows = segments.segmentation_job(spark, f).collect()
