@@ -63,7 +63,8 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
                 part = sets[first:first + 256]
                 values, starts = np.concatenate(part), np.cumsum([0, *map(len, part[:-1])])
                 for i, salt in enumerate(SALTS):
-                    least[first:first + 256, i] = np.minimum.reduceat(values * salt, starts) >> np.uint64(48)
+                    # the least hash of a large set starts with zeros, so all bits are mixed before 16 are kept
+                    least[first:first + 256, i] = mix(np.minimum.reduceat(values * salt, starts)) >> np.uint64(48)
             bands = np.zeros((len(sets), BANDS), np.uint64)
             for i in range(ROWS):
                 bands = mix(bands * np.uint64(31) + least[:, i::ROWS])
