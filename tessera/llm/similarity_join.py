@@ -5,15 +5,15 @@ pairs. Bayesian pruning then compares the two signatures a few values at a time
 soon as the posterior probability that it reaches the threshold falls below a tolerance. The pairs
 that are left are verified on their whole sets of shingles.
 
-Pairs within a bucket would grow with the square of its size. So the texts of a bucket are put in
-order of further MinHash values, which brings the most similar ones together, and each is paired with
-its neighbours. Where texts of one bucket are still in different groups, further rounds put them in
-new orders, unless all of its pairs have been tried.
+All pairs of a bucket are tried. Their number grows with the square of the bucket's size, so they are
+never rows: a large bucket is dealt into parts, a task compares two parts at a time, and only the texts
+that have a candidate, and later a link, leave it. A pair counts in the first band that it shares.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -29,9 +29,8 @@ SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 30, 6  # two texts at the threshold share no band with a probability of 0.0001
 STEP = 20
-NEIGHBOURS = 2
-ROUNDS = 3
-PART = 512  # texts of a bucket that are put in order together, about
+PART, PART_SHINGLES = 512, 4_000_000  # texts and shingles in a part of a bucket, about
+PAIRS = 1 << 16  # signatures compared at once
 TOLERANCE = 1e-6
 SALTS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -53,28 +52,40 @@ def shingles(texts: pd.Series, size: int = SHINGLE) -> Iterator[tuple[int, bytes
             word, window = word_end, window_end
 
 
+def least_values(sets: list[np.ndarray]) -> np.ndarray:
+    """MinHash values of sets of hashes, 16 bits each.
+
+    The least hash of a large set starts with zeros, so the bits are taken after mixing all 64.
+    """
+    values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    return np.stack([mix(np.minimum.reduceat(values * salt, starts)) >> np.uint64(48) for salt in SALTS], axis=1).astype(np.uint16)
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """The key of each band of the signatures; texts with the same key share a bucket."""
+    bands = np.zeros((len(least), BANDS), np.uint64)
+    for i in range(ROWS):
+        bands = mix(bands * np.uint64(31) + least[:, i::ROWS])
+    return bands.astype(np.int64)
+
+
 def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, words, signature, bands) of each text: digest of its words, MinHash values and band keys."""
+    """(key, words, size, signature, bands) of each text: digest of its words, number of shingles, MinHash values and band keys."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where, digests, sets = zip(*found) if (found := list(shingles(batch["text"]))) else ((), (), ())
             least = np.empty((len(sets), len(SALTS)), np.uint16)
             for first in range(0, len(sets), 256):
-                part = sets[first:first + 256]
-                values, starts = np.concatenate(part), np.cumsum([0, *map(len, part[:-1])])
-                for i, salt in enumerate(SALTS):
-                    # the least hash of a large set starts with zeros, so all bits are mixed before 16 are kept
-                    least[first:first + 256, i] = mix(np.minimum.reduceat(values * salt, starts)) >> np.uint64(48)
-            bands = np.zeros((len(sets), BANDS), np.uint64)
-            for i in range(ROWS):
-                bands = mix(bands * np.uint64(31) + least[:, i::ROWS])
-            rows = batch[["key"]].assign(words=None, signature=None, bands=None)
-            for name, column in (("words", digests), ("signature", [x.tobytes() for x in least]), ("bands", list(bands.astype(np.int64)))):
+                least[first:first + 256] = least_values(sets[first:first + 256])
+            sizes = np.zeros(len(batch), np.int64)
+            sizes[list(where)] = [len(x) for x in sets]
+            rows = batch[["key"]].assign(words=None, size=sizes, signature=None, bands=None)
+            for name, column in (("words", digests), ("signature", [x.tobytes() for x in least]), ("bands", list(band_keys(least)))):
                 rows.iloc[list(where), rows.columns.get_loc(name)] = pd.Series(column, dtype=object).to_numpy()
             yield rows
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, f"key {rows.schema['key'].dataType.simpleString()}, words binary, signature binary, bands array<long>")
+    return rows.mapInPandas(run, f"key {rows.schema['key'].dataType.simpleString()}, words binary, size long, signature binary, bands array<long>")
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE, most: int = len(SALTS)) -> list[int]:
@@ -113,46 +124,109 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, set) for texts (id, key): all distinct shingle hashes, sorted, from docs (key, text)."""
+    """(id, copies, set) for texts (id, key, copies): all distinct shingle hashes, sorted, from docs (key, text)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(i, np.unique(x).tobytes()) for i, _, x in shingles(batch["text"])]
-            yield pd.DataFrame({"id": batch["id"].iloc[[i for i, _ in found]].array, "set": [x for _, x in found]})
-
-    whole = docs.join(texts, "key").select("id", "text")
-    return whole.mapInPandas(run, "id long, set binary").dropDuplicates(["id"])
+            yield batch.iloc[[i for i, _ in found]][["id", "copies"]].assign(set=[x for _, x in found])
+
+    whole = docs.join(texts, "key").select("id", "copies", "text")
+    return whole.mapInPandas(run, "id long, copies long, set binary").dropDuplicates(["id"])
+
+
+def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Batches sorted by ``meeting``, cut anew so that no meeting is split, with the start and end of each."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is None:
+            whole = rest
+        elif len(batch):
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = int(np.searchsorted(rest["meeting"].to_numpy(), rest["meeting"].iloc[-1]))
+            whole, rest = rest.iloc[:last], rest.iloc[last:]
+        else:
+            continue
+        if whole is not None and len(whole):
+            meeting = whole["meeting"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, meeting[1:] != meeting[:-1]])
+            yield whole, starts, np.append(starts[1:], len(whole))
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b, a_comp, b_comp) of text ids whose similarity is at least ``threshold``, with both texts' copies.
+def meetings(members: DataFrame) -> DataFrame:
+    """Each text once for every part of its bucket that it is compared with, under the hash of the two parts.
 
-    texts: id, copies, signature. sets: id, set.
+    members: id, size, band, bucket. ``role`` is 0 where a part meets itself, else 1 in one part and 2 in the other.
     """
-    least = least_matches(threshold)
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART, F.sum("size") / PART_SHINGLES))
+    buckets = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts")).where("n > 1")
+    dealt = members.join(buckets, ["band", "bucket"]).withColumn("part", F.pmod(F.shiftright(F.xxhash64("id", "band"), 20), "parts"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    role = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+    return met.select("id", "band", role.alias("role"), F.xxhash64("band", "bucket", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
 
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), len(SALTS)) for c in ("a_signature", "b_signature"))
-            yield batch.loc[still_possible(left, right, least), ends]
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = []
-            for left, right in zip(batch["a_set"], batch["b_set"]):
-                both = np.concatenate([np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)])
-                union = len(np.unique(both))
-                good.append(len(both) - union >= threshold * union)
-            yield batch.loc[good, ends]
+def candidates(met: DataFrame, threshold: float) -> DataFrame:
+    """(meeting, id, others) of the texts left after pruning; ``others`` packs the ids that a text is to be verified with.
 
-    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in table.columns if c != "id"]), end)
-        return pairs
+    met: id, band, role, meeting, signature.
+    """
+    least = least_matches(threshold)
 
-    ends = ["a", "b", "a_comp", "b_comp", "a_copies", "b_copies"]
-    schema = ", ".join(f"{c} long" for c in ends)
-    likely = with_both(pairs, texts.select("id", "copies", "signature")).mapInPandas(prune, schema)
-    return stored(with_both(likely, sets).mapInPandas(verify, schema), "links")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, starts, ends in whole_groups(batches):
+            ids, band, role = (batch[c].to_numpy() for c in ("id", "band", "role"))
+            values = np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(len(batch), len(SALTS))
+            keys, row = band_keys(values), np.arange(len(batch))
+            end, second = np.repeat(ends, ends - starts), np.repeat(starts + np.add.reduceat((role < 2).astype(np.int64), starts), ends - starts)
+            first = np.where(role == 0, row + 1, second)
+            n = np.where(role == 2, 0, end - first)
+            pairs = [(row[:0], row[:0])]
+            for rows in np.split(row, np.searchsorted(np.cumsum(n), np.arange(PAIRS, n.sum(), PAIRS))):
+                left = np.repeat(rows, n[rows])
+                right = np.arange(len(left)) + np.repeat(first[rows] - np.cumsum(n[rows]) + n[rows], n[rows])
+                new = ~((keys[left] == keys[right]) & (np.arange(BANDS) < band[left][:, None])).any(1)
+                left, right = left[new], right[new]
+                likely = still_possible(values[left], values[right], least)
+                pairs.append((left[likely], right[likely]))
+            left, right = map(np.concatenate, zip(*pairs))
+            kept = np.unique(np.concatenate([left, right]))
+            cuts = np.searchsorted(left, kept, "right")
+            others = [ids[right[a:b]].tobytes() for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+            yield pd.DataFrame({"meeting": batch["meeting"].to_numpy()[kept], "id": ids[kept], "others": others})
+
+    return met.repartition("meeting").sortWithinPartitions("meeting", "role").mapInPandas(run, "meeting long, id long, others binary")
+
+
+def confirmed(likely: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, linked) for texts with a link: b is a text of the same group, linked counts the rows of all texts linked to a.
+
+    likely: meeting, id, others, copies, set. A text has a row for each meeting in which it has links.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, starts, ends in whole_groups(batches):
+            all_ids, all_copies, group, linked = batch["id"].to_numpy(), batch["copies"].to_numpy(), batch["id"].to_numpy().copy(), np.zeros(len(batch), np.int64)
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                ids, copies, links = all_ids[start:end], all_copies[start:end], linked[start:end]
+                sets = batch["set"].iloc[start:end]
+                size = sets.str.len().to_numpy(np.int64) // 8
+                distinct, codes = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+                codes, held = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(distinct), bool)
+                order, root = np.argsort(ids), np.arange(len(ids))
+                for i, others in enumerate(batch["others"].iloc[start:end]):
+                    if others:
+                        who = order[np.searchsorted(ids, np.frombuffer(others, np.int64), sorter=order)]
+                        held[codes[i]] = True
+                        both = np.array([np.count_nonzero(held[codes[j]]) for j in who.tolist()])
+                        held[codes[i]] = False
+                        good = who[both >= threshold * (size[i] + size[who] - both)]
+                        if len(good):
+                            links[i] += copies[good].sum()
+                            links[good] += copies[i]
+                            root[np.isin(root, root[[i, *good]])] = root[i]
+                group[start:end] = ids[root]
+            yield pd.DataFrame({"a": all_ids, "b": group, "linked": linked})[linked > 0]
+
+    return likely.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(run, "a long, b long, linked long")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -175,70 +249,25 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return stored(groups, "groups")
 
 
-def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups (id, comp) after more links between the groups a_comp and b_comp, the only ones worked on.
-
-    An id without a link so far is its own group, which has no row yet.
-    """
-    up = linked_groups(links.select(F.col("a_comp").alias("a"), F.col("b_comp").alias("b")).distinct())
-    merged = groups.join(up.toDF("comp", "up"), "comp", "full")
-    return stored(merged.select(F.coalesce("id", "comp").alias("id"), F.coalesce("up", "comp").alias("comp")), "groups")
-
-
-def neighbour_pairs(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs (a, b) of texts that are neighbours in a bucket and belong to different groups, a_comp and b_comp.
-
-    members: id, band, bucket, n, further (MinHash values of another band). groups: id, comp for ids that have a link.
-    The order of each bucket depends on ``turn``. Large buckets are dealt at random into parts of about PART texts.
-    Each turn looks at one more neighbour, and leaves out buckets so small that the last one tried all their pairs.
-    """
-    neighbours = NEIGHBOURS + turn
-    members = members.where(F.col("n") > neighbours) if turn else members
-    mixed = members.withColumn("comp", F.col("id"))
-    if groups is not None:
-        mixed = members.join(groups, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
-        open_buckets = mixed.groupBy("band", "bucket").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
-        mixed = mixed.join(open_buckets.select("band", "bucket"), ["band", "bucket"])
-    draw = F.xxhash64("id", "band", F.lit(turn))
-    part = F.pmod(F.shiftright(draw, 20), F.ceil(F.col("n") / PART))
-    # dealt by part as well: else the rows stay as the join above left them, a whole bucket in one task
-    mixed = mixed.withColumn("part", part).repartition("band", "bucket", "part")
-    order = Window.partitionBy("band", "bucket", "part").orderBy(F.concat(F.substring("further", 1 + 6 * turn, 16), "further"), draw, "id")
-    after = F.array(*[F.lead(F.struct("id", "comp"), i + 1).over(order) for i in range(neighbours)])
-    ends = mixed.select(F.struct("id", "comp").alias("x"), after.alias("after")).select("x", F.explode("after").alias("y")).where("x.comp != y.comp")
-    ends = ends.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-    return ends.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.comp").alias("a_comp"), F.col("y.comp").alias("b_comp")).distinct()
-
-
 def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id, copy_id, n_links) for every row of ``docs``.
 
     ``copy_id`` is the smallest key among texts with the same words, ignoring A-Z case, ``class_id``
-    the smallest among all texts that links connect. ``n_links`` counts the other rows to which a
-    link was confirmed: its copies, and the rows of linked texts. In large groups not every pair is
-    tried, only enough to connect them. A text without words, or null, is a class of its own.
+    the smallest among all texts that links connect. ``n_links`` counts the other rows that are
+    similar: its copies, and the rows of linked texts. A text without words, or null, is a class of
+    its own.
     """
     rows = stored(signatures(docs, key, text), "signatures")
     texts = stored(rows.where("words IS NOT NULL AND key IS NOT NULL").groupBy("words").agg(
-        F.min("key").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "texts")
+        F.min("key").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "texts")
     texts = texts.withColumn("key", F.col("id")).withColumn("id", F.xxhash64("words"))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    further = F.expr(f"substring(signature, {2 * ROWS} * ((band + 1) % {BANDS - 1}) + 1, 16)")
-    members = texts.select("id", "signature", F.posexplode("bands").alias("band", "bucket")).select("id", "band", "bucket", further.alias("further"))
-    sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(sizes, ["band", "bucket"]), "members")
-    sets = stored(shingle_sets(source, members.select("id").distinct().join(texts.select("id", "key"), "id")), "shingle-sets")
-    tried = links = groups = None
-    for turn in range(ROUNDS):
-        pairs = neighbour_pairs(members, groups, turn)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        tried = tried.unionByName(pairs) if tried else pairs
-        found = confirm(pairs, texts, sets, threshold)
-        links = links.unionByName(found) if links else found
-        groups = merged_groups(groups, found) if groups else linked_groups(found)
-
-    ends = links.select(F.col("a").alias("id"), F.col("b_copies").alias("copies")).union(links.select("b", "a_copies"))
-    linked = ends.groupBy("id").agg(F.sum("copies").alias("linked"))
+    met = meetings(texts.select("id", "size", F.posexplode("bands").alias("band", "bucket")))
+    likely = stored(candidates(met.join(texts.select("id", "signature"), "id"), threshold), "candidates")
+    sets = shingle_sets(source, likely.select("id").distinct().join(texts.select("id", "key", "copies"), "id"))
+    links = stored(confirmed(likely.join(sets, "id"), threshold), "links")
+    groups = linked_groups(links)
+    linked = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
     classes = texts.select("id", "key", "words", "copies").join(groups, "id", "left").join(linked, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
     smallest = classes.groupBy("comp").agg(F.min("key").alias("class_id"))
     classes = classes.join(smallest, "comp").select("words", "class_id", F.col("key").alias("copy_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
