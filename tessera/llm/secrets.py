@@ -38,10 +38,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
-#: Secrets with a shape of their own.
+_KEY_LINE = r"-----%s [A-Z ]{0,40}PRIVATE KEY-----"
+#: A key's lines may be indented, quoted or joined by written-out line ends. Repetition is possessive, so long keys need no deep stack.
+_KEY_LINES = (r"""(?:(?:[\s>#*|"',;]|\\[nrt])*+(?:(?:Proc-Type|DEK-Info|Comment|Version):[^\r\n\\]*+|[A-Za-z0-9+/]{16,}+=*+|[A-Za-z0-9+/]++=++"""
+              r"""|[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n"'\\]|$))))*+""")
+#: Secrets with a shape of their own. A private key runs to its last line, or over all lines that can belong to it where that is missing.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", f"{_KEY_LINE % 'BEGIN'}(?:(?:[^-]++|-(?!----))*+{_KEY_LINE % 'END'}|{_KEY_LINES})", version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
