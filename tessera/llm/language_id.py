@@ -8,6 +8,7 @@ decide its language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,10 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.similarity_join import stored
+
 UNDETERMINED = "und"
 PLANE = 32  # languages per mask
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 BLOCK = 1 << 20
+FALSE_RATE = 0.01  # greatest chance that a language seems to contain a trigram which it doesn't
+MOST_BITS = 23  # of the number of slots: 32 MB per 32 languages
 
 
 @dataclass
@@ -66,21 +71,43 @@ def _slots(codes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
         yield ((spread ^ (spread >> np.uint64(29))) * np.uint64(HASHES[0])) >> np.uint64(64 - bits)
 
 
+def _room(bits: int) -> int:
+    """Trigrams of one language that 2^``bits`` slots hold at FALSE_RATE."""
+    return int(-math.log(1 - FALSE_RATE ** (1 / len(HASHES))) * 2 ** bits / len(HASHES))
+
+
+def _fitting(grams: DataFrame, bits: int) -> tuple[DataFrame, int]:
+    """The trigrams (code, lang, n) that the filter takes, and the bits it needs, ``bits`` at least.
+
+    A language with more trigrams than the largest filter holds leaves out those in the fewest texts.
+    """
+    most = max(bits, MOST_BITS)
+    level = F.floor(16 * F.log2("n")).cast("int")
+    held = grams.groupBy("lang", level.alias("level")).agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values("level", ascending=False)
+    held["total"] = held.groupby("lang")["n"].cumsum()
+    over = held[held["total"] > _room(most)].groupby("lang")["level"].max()
+    needed = held.loc[held["total"] <= _room(most), "total"].max() if len(held) else 0
+    while bits < most and needed > _room(bits):
+        bits += 1
+    for lang, left_out in over.items():
+        grams = grams.where((F.col("lang") != int(lang)) | (level > int(left_out)))
+    return grams, bits
+
+
 def learn_filter(rows: DataFrame, text: str = "text", lang: str = "lang", bits: int = 18,
                  ratio: float = 4.0) -> LanguageFilter:
     """Learn the filter from all rows with a text and a language.
 
     A trigram belongs to a language if the share of the language's texts that hold it is at
-    least 1/``ratio`` of its share in any language. The driver gets the list of languages and at
-    most 2^``bits`` slots per 32 languages, however many rows there are.
+    least 1/``ratio`` of its share in any language. The filter has 2^``bits`` slots per 32 languages,
+    or as many more as FALSE_RATE asks for, up to 2^MOST_BITS, however many rows there are.
     """
     rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     planes = max(1, -(-len(languages) // PLANE))
-    slots = np.zeros((planes, 1 << bits), np.uint32)
     if not languages:
-        return LanguageFilter([], slots, np.zeros(0))
+        return LanguageFilter([], np.zeros((planes, 1 << bits), np.uint32), np.zeros(0))
     index = {x: i for i, x in enumerate(languages)}
     totals = [sizes[x] for x in languages]
 
@@ -95,16 +122,18 @@ def learn_filter(rows: DataFrame, text: str = "text", lang: str = "lang", bits:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in _slots(batch["code"].to_numpy().astype(np.uint64), bits):
-                yield pd.DataFrame({"plane": batch["lang"] // PLANE, "slot": at.astype(np.int64), "mask": np.left_shift(1, batch["lang"].to_numpy(np.int64) % PLANE)})
+                yield pd.DataFrame({"plane": batch["lang"] // PLANE, "slot": at.astype(np.int32), "mask": np.left_shift(1, batch["lang"].to_numpy(np.int64) % PLANE)})
 
     share = F.col("n") / F.element_at(F.array(*[F.lit(float(n)) for n in totals]), F.col("lang") + 1)
     grams = (rows.mapInPandas(count, "lang int, code long, n long").groupBy("code", "lang").agg(F.sum("n").alias("n"))
-             .groupBy("code").agg(F.collect_list(F.struct("lang", share.alias("share"))).alias("by_lang")))
+             .groupBy("code").agg(F.collect_list(F.struct("lang", "n", share.alias("share"))).alias("by_lang")))
     top = F.array_max(F.transform("by_lang", lambda x: x["share"]))
-    grams = grams.select("code", F.explode(F.filter("by_lang", lambda x: x["share"] * ratio >= top)).alias("x")).select("code", "x.lang")
-    filled = (grams.mapInPandas(place, "plane int, slot long, mask long")
-              .groupBy("plane", "slot").agg(F.bit_or("mask").alias("mask")).toPandas())
-    slots[filled["plane"], filled["slot"]] = filled["mask"].to_numpy().astype(np.uint32)
+    grams = grams.select("code", F.explode(F.filter("by_lang", lambda x: x["share"] * ratio >= top)).alias("x")).select("code", "x.lang", "x.n")
+    grams, bits = _fitting(stored(grams, "trigrams"), bits)
+    slots = np.zeros((planes, 1 << bits), np.uint32)
+    filled = (grams.mapInPandas(place, "plane int, slot int, mask long").groupBy("plane", "slot")
+              .agg(F.bit_or("mask").alias("mask")).select(F.col("plane").cast("short"), "slot", F.col("mask").cast("int")).toPandas())
+    slots[filled["plane"], filled["slot"]] = filled["mask"].to_numpy().view(np.uint32)
     fill = [np.count_nonzero(slots[i // PLANE] & np.uint32(1 << i % PLANE)) / (1 << bits) for i in range(len(languages))]
     return LanguageFilter(languages, slots, np.array(fill) ** len(HASHES))
 
