@@ -105,16 +105,18 @@ def count_phrases(texts: DataFrame, least: int, bits: int = SLOT_BITS) -> DataFr
 
     def rows(lang: str, words: Words, size: int, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         _, one, n = np.unique(hashes, return_index=True, return_counts=True)
-        columns = [pa.array([lang] * len(one), pa.string()), pa.array(np.full(len(one), size, np.int32)), _phrases(words, at[one], at[one] + size - 1), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+        return batch(lang, _phrases(words, at[one], at[one] + size - 1), n)
+
+    def batch(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words in _blocks(batch.to_pandas()):
+        for part in batches:
+            for lang, words in _blocks(part.to_pandas()):
                 total = len(words.hash)
                 if not total:
                     continue
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([total])], ["lang", "size", "phrase", "n"])
+                yield batch(lang, pa.array([""]), np.array([total]))
                 yield rows(lang, words, 1, np.arange(total), words.hash)
                 at, hashes = words.windows(2)
                 slots = _slots(lang, hashes, bits)
@@ -126,8 +128,12 @@ def count_phrases(texts: DataFrame, least: int, bits: int = SLOT_BITS) -> DataFr
                 keep = starts[at] & starts[at + 1]
                 yield rows(lang, words, 3, at[keep], hashes[keep])
 
-    counts = texts.mapInArrow(count, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("size") == 0) | (F.col("n") >= least))
+    # language and phrase as one key make smaller rows to shuffle; a phrase has no tab
+    counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy(F.concat_ws("\t", "lang", "phrase").alias("key")).agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("phrase", F.substring_index("key", "\t", -1))
+    lang = F.left("key", F.length("key") - F.length("phrase") - 1)
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return counts.select(lang.alias("lang"), size.alias("size"), "phrase", "n").where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 def part_counts(counts: DataFrame) -> DataFrame:
@@ -157,7 +163,8 @@ def _score(left: str, right: str) -> Column:
     return F.expr(f"(CAST(1000000 AS DECIMAL(7, 0)) * ({wide.format('n')} * {wide.format('n')})) div ({wide.format(left)} * {wide.format(right)})")
 
 
-def find_phrases(docs: DataFrame, least: int = 10, top: int = 2000, covered: int = 50, text: str = "text", lang: str = "lang") -> DataFrame:
+def find_phrases(docs: DataFrame, least: int = 10, top: int = 2000, covered: int = 50, text: str = "text", lang: str = "lang",
+                 slot_bits: int = SLOT_BITS) -> DataFrame:
     """The ``top`` phrases of two or three words of each language, by score.
 
     A phrase that occurs a times is cut into two parts, which occur l and r times; its score is 1,000,000 a a / (l r),
@@ -166,11 +173,12 @@ def find_phrases(docs: DataFrame, least: int = 10, top: int = 2000, covered: int
     phrase, a, l, r, the number of the language's words n, and score. Ties go to the larger a, then to the smaller phrase.
 
     Null texts are empty, and texts without a language form the language ``und``. Repeated rows count each time, other
-    columns have no effect, and a table without words gives no rows.
+    columns have no effect, and a table without words gives no rows. More slots spare larger corpora work, for a byte of memory in
+    each task; results don't depend on them.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
     path = scratch_path(docs.sparkSession, "phrase-counts")
-    count_phrases(texts, least).write.parquet(path)
+    count_phrases(texts, least, slot_bits).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
 
     cuts = part_counts(counts).withColumn("one", F.when(F.col("size") == 2, _score("first_1", "last_1")).otherwise(_score("first_1", "last_2")))
