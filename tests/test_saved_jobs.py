@@ -1,5 +1,7 @@
 """Jobs save their tables and models; read back, these fit the result."""
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
@@ -39,10 +41,14 @@ def test_training_run_job(spark):
 
 def test_patient_risk_job(spark):
     path = scratch_path(spark, "test-patients")
-    scored = patient_models.patient_risk_job(spark, table_folder("sf0.001"), path)
+    scored = patient_models.patient_risk_job(spark, table_folder("sf0.01"), path)
     assert scored.count() == scored.select("stay_id", "outcome").distinct().count()
     for r in spark.read.parquet(f"{path}/metrics").collect():
         assert r["positives"] < 30 or r["auc"] > 0.55
+    quality = spark.read.parquet(f"{path}/cross_validation").collect()
+    assert len(quality) == 12 and all(r["folds"] == 5 and r["auc_sigma"] >= 0 for r in quality)
+    mortality = {r["model"]: r["auc_mean"] for r in quality if r["outcome"] == "mortality_30_days"}
+    assert math.isclose(mortality["logistic"], patient_models.cross_validate(spark, table_folder("sf0.01")).agg(F.avg("auc")).first()[0], abs_tol=1e-6)
 
 
 def test_side_tables(spark):
