@@ -70,7 +70,7 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, words, size, signature, bands) of each text: digest of its words, number of shingles, MinHash values and band keys."""
+    """(key, ref, words, size, signature, bands) of each text: its hash, digest of its words, number of shingles, MinHash values and band keys."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where, digests, sets = zip(*found) if (found := list(shingles(batch["text"]))) else ((), (), ())
@@ -79,13 +79,13 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
                 least[first:first + 256] = least_values(sets[first:first + 256])
             sizes = np.zeros(len(batch), np.int64)
             sizes[list(where)] = [len(x) for x in sets]
-            rows = batch[["key"]].assign(words=None, size=sizes, signature=None, bands=None)
+            rows = batch[["key", "ref"]].assign(words=None, size=sizes, signature=None, bands=None)
             for name, column in (("words", digests), ("signature", [x.tobytes() for x in least]), ("bands", list(band_keys(least)))):
                 rows.iloc[list(where), rows.columns.get_loc(name)] = pd.Series(column, dtype=object).to_numpy()
             yield rows
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, f"key {rows.schema['key'].dataType.simpleString()}, words binary, size long, signature binary, bands array<long>")
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("ref"), F.col(text).alias("text"))
+    return rows.mapInPandas(run, f"key {rows.schema['key'].dataType.simpleString()}, ref long, words binary, size long, signature binary, bands array<long>")
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE, most: int = len(SALTS)) -> list[int]:
@@ -124,13 +124,17 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, copies, set) for texts (id, key, copies): all distinct shingle hashes, sorted, from docs (key, text)."""
+    """(id, copies, set) for texts (id, key, words, copies): all distinct shingle hashes, sorted, from docs (key, text).
+
+    Other texts may have the same key; only the one with these words counts.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, np.unique(x).tobytes()) for i, _, x in shingles(batch["text"])]
+            words = batch["words"].tolist()
+            found = [(i, np.unique(x).tobytes()) for i, digest, x in shingles(batch["text"]) if digest == words[i]]
             yield batch.iloc[[i for i, _ in found]][["id", "copies"]].assign(set=[x for _, x in found])
 
-    whole = docs.join(texts, "key").select("id", "copies", "text")
+    whole = docs.join(texts, "key").select("id", "copies", "words", "text")
     return whole.mapInPandas(run, "id long, copies long, set binary").dropDuplicates(["id"])
 
 
@@ -249,42 +253,49 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return stored(groups, "groups")
 
 
-def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, class_id, copy_id, n_links) for every row of ``docs``.
-
-    ``copy_id`` is the smallest key among texts with the same words, ignoring A-Z case, ``class_id``
-    the smallest among all texts that links connect. ``n_links`` counts the other rows that are
-    similar: its copies, and the rows of linked texts. A text without words, or null, is a class of
-    its own.
-    """
+def classified(docs: DataFrame, threshold: float, key: str, text: str) -> DataFrame:
+    """(key, ref, class_id, copy_id, n_links, leads) for every row of ``docs``; ``leads`` marks the text that stands for its class."""
     rows = stored(signatures(docs, key, text), "signatures")
     texts = stored(rows.where("words IS NOT NULL AND key IS NOT NULL").groupBy("words").agg(
-        F.min("key").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "texts")
-    texts = texts.withColumn("key", F.col("id")).withColumn("id", F.xxhash64("words"))
+        F.min(F.struct("key", "ref")).alias("lead"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature"),
+        F.first("bands").alias("bands")), "texts")
+    texts = texts.withColumn("id", F.xxhash64("words")).withColumn("key", F.col("lead.key"))
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     met = meetings(texts.select("id", "size", F.posexplode("bands").alias("band", "bucket")))
     likely = stored(candidates(met.join(texts.select("id", "signature"), "id"), threshold), "candidates")
-    sets = shingle_sets(source, likely.select("id").distinct().join(texts.select("id", "key", "copies"), "id"))
+    sets = shingle_sets(source, likely.select("id").distinct().join(texts.select("id", "key", "words", "copies"), "id"))
     links = stored(confirmed(likely.join(sets, "id"), threshold), "links")
     groups = linked_groups(links)
     linked = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
-    classes = texts.select("id", "key", "words", "copies").join(groups, "id", "left").join(linked, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
-    smallest = classes.groupBy("comp").agg(F.min("key").alias("class_id"))
-    classes = classes.join(smallest, "comp").select("words", "class_id", F.col("key").alias("copy_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
-    return rows.select("key", "words").join(classes, "words", "left").select(
-        F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("copy_id", "key").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = texts.select("id", "lead", "words", "copies").join(groups, "id", "left").join(linked, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
+    first = classes.groupBy("comp").agg(F.min("lead").alias("first"))
+    classes = classes.join(first, "comp").select("words", "first", "lead", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    return rows.select("key", "ref", "words").join(classes, "words", "left").select(
+        "key", "ref", F.coalesce("first.key", "key").alias("class_id"), F.coalesce("lead.key", "key").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce((F.col("key") == F.col("first.key")) & (F.col("ref") == F.col("first.ref")), F.lit(False)).alias("leads"))
+
+
+def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, class_id, copy_id, n_links) for every row of ``docs``.
+
+    ``copy_id`` is the smallest key among texts with the same words, ignoring A-Z case, ``class_id``
+    the smallest among all texts that links connect. ``n_links`` counts the other rows that are
+    similar: its copies, and the rows of linked texts. A text without words, or null, is a class of
+    its own. Different texts with the same key are compared like any others, but their classes can get the same id.
+    """
+    return classified(docs, threshold, key, text).select(F.col("key").alias(key), "class_id", "copy_id", "n_links")
 
 
 def keep_first(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of each class of similar texts, the one with the smallest doc_id, with all columns.
+    """One row of each class of similar texts, one with the smallest doc_id, with all columns.
 
-    Of rows that share this doc_id, the first by text stays. Rows without a doc_id or without words stay.
+    Different texts with the same doc_id count as different documents. Rows without a doc_id or without words stay.
     """
-    first = similar_texts(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
+    first = classified(docs, threshold, "doc_id", "text").where("leads").select(F.col("key").alias("doc_id"), F.col("ref").alias("_ref")).distinct()
     wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)) | F.col("doc_id").isNull()
-    order = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    worded = docs.where(~wordless).join(first, "doc_id", "left_semi").withColumn("_turn", order).where("_turn = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
-    return worded.unionByName(docs.where(wordless))
+    order = F.row_number().over(Window.partitionBy("doc_id", "_ref").orderBy("text"))
+    worded = docs.where(~wordless).withColumn("_ref", F.xxhash64("text")).join(first, ["doc_id", "_ref"], "left_semi").withColumn("_turn", order)
+    return worded.where("_turn = 1").select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.where(wordless))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
