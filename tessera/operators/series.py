@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,3 +73,43 @@ def indicators(bars: DataFrame, key: str = "symbol", ts: str = "bar_date") -> Da
         F.when(vol_ok, F.col("volume") / vol_mean).alias("volume_ratio"))
     return step1.withColumn("macd_signal", ewm_mean("macd", 9, w)).select(
         key, ts, "close", "sma_20", "rsi_14", "macd", "macd_signal", "bb_upper", "bb_lower", "volume_ratio")
+
+
+MICROS = 1_000_000
+
+
+def recent_activity(rows: DataFrame, key: str, by: str, time: str, amount: str, spans: Mapping[str, int],
+                    slice_days: int = 7) -> DataFrame:
+    """What each ``by`` did in the last ``spans`` (name: seconds) before each of its rows.
+
+    Gives ``key``, ``by``, seconds_since_previous, and rows_{name} and amount_{name} per span. Only rows strictly earlier
+    than a row count for it, back to the start of the span inclusive; amounts that are null or not finite count as 0.
+
+    A row adds itself to the running totals at its time and takes itself out again when a span later it is too old, so
+    each row is touched once per span, however many rows a span holds. The totals run within slices of ``slice_days``, and each slice
+    starts from the sum of those before it. So one busy ``by`` is spread over as many tasks as it has slices.
+    """
+    width = slice_days * 86_400 * MICROS
+    at = F.unix_micros(F.col(time).cast("timestamp"))
+    value = F.coalesce(F.col(amount).try_cast("decimal(24,6)"), F.lit(0).cast("decimal(24,6)"))
+    totals = [f"{kind}_{name}" for name in spans for kind in ("rows", "amount")]
+
+    def event(when: Column, changed: Mapping[str, int], sign: int, enters: bool) -> Column:
+        changes = [c for name in spans for c in (
+            F.lit(sign if name in changed else 0).cast("long").alias(f"rows_{name}"),
+            (value * (sign if name in changed else 0)).cast("decimal(38,6)").alias(f"amount_{name}"))]
+        return F.struct(when.alias("at"), F.when(F.lit(enters), at).alias("last"), F.lit(enters).alias("own"), *changes)
+
+    leaves = [event(at + seconds * MICROS, {name: seconds}, -1, False) for name, seconds in spans.items()]
+    events = (rows.select(key, by, F.explode(F.array(event(at, spans, 1, True), *leaves)).alias("e")).select(key, by, "e.*")
+              .withColumn("slice", F.col("at") - F.pmod("at", F.lit(width))))
+    earlier = Window.partitionBy(by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy(by, "slice").agg(F.max("last").alias("last"), *[F.sum(c).alias(c) for c in totals]).select(
+        by, "slice", (F.col("slice") - 1).alias("at"), F.lit(False).alias("own"), F.max("last").over(earlier).alias("last"),
+        *[F.sum(c).over(earlier).cast(events.schema[c].dataType).alias(c) for c in totals])
+    before = Window.partitionBy(by, "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    done = events.unionByName(carried, allowMissingColumns=True).select(
+        key, by, "own", ((F.col("at") - F.max("last").over(before)) / MICROS).alias("seconds_since_previous"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in totals])
+    return done.where("own").select(key, by, "seconds_since_previous", *[
+        F.col(c).cast("double" if c.startswith("amount") else "long").alias(c) for c in totals])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import metrics as me
 from tessera.operators import rules as ru
+from tessera.operators import series as se
 from tessera.operators import stats as st
 from tessera.sources.tables import card_txns
 
@@ -29,6 +30,15 @@ def fraud_rule_score(spark: SparkSession, folder: str) -> DataFrame:
     return with_rule_score(card_txns(spark, folder)).select("transaction_id", "score", "risk_level", "action")
 
 
+def txn_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each transaction's customer was spending just before it: time since the previous transaction,
+    transactions in the last hour and day, and the day's spend."""
+    recent = se.recent_activity(card_txns(spark, folder), "transaction_id", "customer_id", "txn_ts", "amount",
+                                {"1h": 3_600, "24h": 86_400})
+    return recent.select("transaction_id", "customer_id", "seconds_since_previous", F.col("rows_1h").alias("txns_1h"),
+                         F.col("rows_24h").alias("txns_24h"), F.col("amount_24h").alias("spend_24h"))
+
+
 def log_cyclic_features(spark: SparkSession, folder: str) -> DataFrame:
     """ln(amount + 1) and the sine and cosine of the hour on a 24-hour circle."""
     t = card_txns(spark, folder)
@@ -267,3 +277,16 @@ SELECT column_name, value, CAST(count(*) FILTER (NOT tr) AS BIGINT) AS scoring_r
 FROM long WHERE value IS NOT NULL GROUP BY column_name, value
 HAVING max(CAST(tr AS INTEGER)) = 0 AND count(*) FILTER (NOT tr) > 0
 """
+
+TXN_VELOCITY_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) transaction_id, customer_id, txn_ts, amount FROM card_txns)
+SELECT transaction_id, customer_id,
+       epoch_us(txn_ts - max(txn_ts) OVER (PARTITION BY customer_id ORDER BY txn_ts
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)) / 1e6 AS seconds_since_previous,
+       count(*) OVER (PARTITION BY customer_id ORDER BY txn_ts
+                RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS txns_1h,
+       count(*) OVER day AS txns_24h, coalesce(sum(amount) OVER day, 0) AS spend_24h
+FROM t
+WINDOW day AS (PARTITION BY customer_id ORDER BY txn_ts
+               RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

@@ -64,6 +64,28 @@ def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
                       F.col("invoices").cast("bigint").alias("invoices"))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers keep buying, and what they spend, in each month after their first purchase.
+
+    One row per month of first purchase and month since then, up to the latest month with any sale.
+    """
+    month = F.trunc("invoice_ts", "month")
+    monthly = valid_invoice_sales(spark, folder).groupBy("customer_id", month.alias("month")).agg(
+        F.sum(cu.money(F.col("total"))).alias("revenue"))
+    first = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = first.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    # from here on there is at most one row per pair of months
+    latest = F.max("month").over(Window.partitionBy())
+    months = (active.withColumn("latest", latest).where("month = cohort_month")
+              .select("cohort_month", F.col("active").alias("cohort_customers"),
+                      F.explode(F.expr("sequence(cohort_month, latest, interval 1 month)")).alias("month")))
+    return months.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_no"), "cohort_customers",
+        F.coalesce("active", F.lit(0)).alias("active_customers"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_customers")).alias("retention"),
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+
+
 # DuckDB statements giving the same results over the tables registered as views.
 RFM_TABLE_SQL = """
 WITH v AS (
@@ -124,3 +146,23 @@ WITH c AS (
 SELECT CAST(row_number() OVER (ORDER BY net_spend DESC, customer_id) AS INTEGER) AS rank, customer_id, net_spend, invoices
 FROM c ORDER BY net_spend DESC, customer_id LIMIT 10
 """
+
+COHORT_RETENTION_SQL = """
+WITH v AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month,
+         CAST(quantity * unit_price AS DECIMAL(38,6)) AS total
+  FROM invoice_lines WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0
+), c AS (SELECT customer_id, min(month) AS cohort_month FROM v GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_customers FROM c GROUP BY cohort_month),
+m AS (
+  SELECT cohort_month, cohort_customers,
+         CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM v), INTERVAL 1 MONTH)) AS DATE) AS month FROM s
+), a AS (
+  SELECT cohort_month, month, count(DISTINCT customer_id) AS active_customers, CAST(sum(total) AS DOUBLE) AS revenue
+  FROM v JOIN c USING (customer_id) GROUP BY cohort_month, month
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_no, cohort_customers,
+       coalesce(active_customers, 0) AS active_customers,
+       coalesce(active_customers, 0) / cohort_customers AS retention, coalesce(revenue, 0) AS revenue
+FROM m LEFT JOIN a USING (cohort_month, month)
+"""

@@ -8,6 +8,7 @@ CASES = [
     (retail.rfm_scores, retail.RFM_SCORES_SQL),
     (retail.customer_value_slice, retail.CUSTOMER_VALUE_SLICE_SQL),
     (retail.top_customers, retail.TOP_CUSTOMERS_SQL),
+    (retail.cohort_retention, retail.COHORT_RETENTION_SQL),
 ]
 
 
