@@ -56,27 +56,30 @@ def rfm_table(sales: DataFrame, customer: str, invoice: str, ts: str, snapshot:
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
 
-def quintile_edges(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
-    """Per column, an array literal of its interpolated 20/40/60/80th percentiles (from one ranked
-    pass over all columns, so no task holds a column's distinct values)."""
-    vals = quantile_values(df, cols, QUINTILES)
-    return {c: (F.array(*[F.lit(float(x)) for x in v]) if v else F.lit(None).cast("array<double>"))
-            for c, v in vals.items()}
+def quintile_edges(df: DataFrame, cols: Sequence[str]) -> dict[str, list[float] | None]:
+    """Per column, its interpolated 20/40/60/80th percentiles, from one ranked pass over all
+    columns, so no task holds a column's distinct values. None for a column without values."""
+    return quantile_values(df, cols, QUINTILES)
 
 
 def rfm_codes(rfm: DataFrame, recency: str = "recency_days", frequency: str = "frequency",
-              monetary: str = "monetary") -> DataFrame:
+              monetary: str = "monetary", edges: dict[str, list[float] | None] | None = None) -> DataFrame:
     """Add r_score, f_score, m_score and rfm_code = 100R + 10F + M.
 
     Bins are right-closed quintiles (1 + edges strictly below the value); recency
-    is reversed so 5 is the most recent. The edges are computed once, before
-    scoring, and enter the scoring expressions as constants.
+    is reversed so 5 is the most recent. The edges are those of ``rfm`` itself unless given,
+    and enter the scoring expressions as constants.
     """
-    edges = quintile_edges(rfm, [recency, frequency, monetary])
+    edges = edges or quintile_edges(rfm, [recency, frequency, monetary])
+
+    def bin_of(name: str) -> Column:
+        known = F.array(*map(F.lit, edges[name])) if edges[name] else F.lit(None).cast("array<double>")
+        return count_edges_below(F.col(name).cast("double"), known)
+
     scored = rfm.withColumns({
-        "r_score": (F.lit(6) - count_edges_below(F.col(recency).cast("double"), edges[recency])).cast("int"),
-        "f_score": count_edges_below(F.col(frequency).cast("double"), edges[frequency]),
-        "m_score": count_edges_below(F.col(monetary).cast("double"), edges[monetary]),
+        "r_score": (F.lit(6) - bin_of(recency)).cast("int"),
+        "f_score": bin_of(frequency),
+        "m_score": bin_of(monetary),
     })
     return scored.withColumn(
         "rfm_code", (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int")

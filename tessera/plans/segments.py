@@ -160,13 +160,21 @@ def persona_segmentation_job(spark: SparkSession, folder: str, path: str | None
     return finish_job(spark, "persona-job", t, "profiles", path)
 
 
-def segmentation_features(df: DataFrame) -> DataFrame:
-    """Per shopper: clv, engagement, risk and the quintile RFM code, next to the raw attributes."""
+def rfm_measures(df: DataFrame) -> DataFrame:
+    """(customer_id, r, f, m): days since the last purchase, purchase frequency and total spend."""
+    return df.select("customer_id", F.col("days_since_last_purchase").alias("r"),
+                     F.col("purchase_frequency").cast("double").alias("f"),
+                     (F.col("total_purchases") * F.col("avg_order_value")).alias("m"))
+
+
+def segmentation_features(df: DataFrame, edges: dict[str, list[float] | None] | None = None) -> DataFrame:
+    """Per shopper: clv, engagement, risk and the quintile RFM code, next to the raw attributes.
+
+    ``edges`` are the quintile edges of ``rfm_measures``, by default those of ``df``. With given edges,
+    a shopper's features depend on no other row.
+    """
     scores = cu.customer_scores(df).select("customer_id", "clv", "engagement", "risk")
-    rfm_in = df.select("customer_id", F.col("days_since_last_purchase").alias("r"),
-                       F.col("purchase_frequency").cast("double").alias("f"),
-                       (F.col("total_purchases") * F.col("avg_order_value")).alias("m"))
-    codes = cu.rfm_codes(rfm_in, "r", "f", "m").select("customer_id", F.col("rfm_code").cast("double").alias("rfm_score"))
+    codes = cu.rfm_codes(rfm_measures(df), "r", "f", "m", edges).select("customer_id", F.col("rfm_code").cast("double").alias("rfm_score"))
     return df.join(scores, "customer_id").join(codes, "customer_id")
 
 
@@ -183,7 +191,9 @@ def segmentation_tables(spark: SparkSession, folder: str, seed: int = 42, max_cl
     of ``micro`` small clusters. The best silhouette over all customers wins, the first on ties.
     Each candidate is a list of centres with their segments, and so is the saved model.
     """
-    feats = segmentation_features(shoppers(spark, folder)).cache()
+    df = shoppers(spark, folder)
+    edges = cu.quintile_edges(rfm_measures(df), ["r", "f", "m"])
+    feats = segmentation_features(df, edges).cache()
     num = feats.select("customer_id", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
     means = prep.column_means(num, CLUSTER_FEATURES)
     filled = prep.impute(num, means)
@@ -210,7 +220,7 @@ def segmentation_tables(spark: SparkSession, folder: str, seed: int = 42, max_cl
     centres = spark.createDataFrame([(c.tolist(), int(s)) for c, s in zip(*candidates[winner])], "centre array<double>, segment int")
     return {"profiles": segment_profiles(feats.join(seg, "customer_id")), "assignments": seg, "search": search,
             "centres": centres, "winner": winner, "seed": seed, "max_clusters": max_clusters,
-            "means": means, "fences": fences, "stats": stats}
+            "rfm_edges": edges, "means": means, "fences": fences, "stats": stats}
 
 
 def segment_vectors(feats: DataFrame, means: dict, fences: dict, stats: dict) -> DataFrame:
@@ -231,13 +241,17 @@ def nearest_segments(vecs: DataFrame, models: list[tuple[np.ndarray, np.ndarray]
     return vecs.mapInPandas(run, "customer_id long, v array<double>, segments array<long>")
 
 
-def assign_segments(feats: DataFrame, path: str) -> DataFrame:
-    """(customer_id, segment) by the model that ``segmentation_job`` saved, for rows of ``segmentation_features``."""
-    spark = feats.sparkSession
+def assign_segments(df: DataFrame, path: str) -> DataFrame:
+    """(customer_id, segment) of shopper profiles by the model that ``segmentation_job`` saved.
+
+    A profile's segment depends on the profile and the model alone; missing values count as the saved means.
+    A customer that the model wasn't fitted on gets the segment of the nearest centre, density-based ones included.
+    """
+    spark = df.sparkSession
     run = read_settings(spark, path)
     rows = spark.read.parquet(f"{path}/centres").collect()
     model = np.array([r["centre"] for r in rows]), np.array([r["segment"] for r in rows])
-    vecs = segment_vectors(feats, run["means"], run["fences"], run["stats"])
+    vecs = segment_vectors(segmentation_features(df, run["rfm_edges"]), run["means"], run["fences"], run["stats"])
     return nearest_segments(vecs, [model]).select("customer_id", F.col("segments")[0].cast("int").alias("segment"))
 
 

@@ -1,8 +1,10 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import cluster
 from tessera.plans import segments
 from tessera.session import scratch_path
+from tessera.streaming import segments as ss
 from tests.conftest import table_folder
 
 
@@ -63,8 +65,23 @@ def test_saved_segmentation_assigns_the_same_segments(spark):
     rows = {r["segment"]: r for r in segments.segmentation_job(spark, f, path).collect()}
     feats = segments.segmentation_features(segments.shoppers(spark, f))
     saved = spark.read.parquet(f"{path}/assignments").toPandas().set_index("customer_id")["segment"]
-    again = segments.assign_segments(feats, path).toPandas().set_index("customer_id")["segment"]
+    again = segments.assign_segments(segments.shoppers(spark, f), path).toPandas().set_index("customer_id")["segment"]
     assert (again.loc[saved.index] == saved).all() and len(again) == len(saved)
+    few = saved.index[:3].tolist()
+    for customer in few:
+        alone = segments.shoppers(spark, f).where(F.col("customer_id") == customer)
+        assert segments.assign_segments(alone, path).first()["segment"] == saved[customer]
+    sink, checkpoint = ss.segment_sink(f"{path}-stream"), f"{path}-checkpoint"
+    half = segments.shoppers(spark, f).withColumn("half", F.col("customer_id") % 2)
+    incoming = f"{path}-incoming"
+    for i in (0, 1):
+        # the second run resumes after the first, and meets the first customers again
+        part = half.where((F.col("half") == i) | F.col("customer_id").isin(few)).drop("half")
+        part.coalesce(1).write.mode("append").parquet(incoming)
+        ss.run_segments(spark, incoming, part.schema, path, sink, checkpoint)
+    streamed = sink.current(spark).collect()
+    assert {r.customer_id: r.segment for r in streamed} == saved.to_dict() and len(streamed) == len(saved)
+    assert all(r[t] == rows[r.segment][t] for r in streamed for t in ss.TIERS)
     assert spark.read.parquet(f"{path}/search").count() == 15
     values = feats.select("customer_id", "clv", "engagement", "risk").toPandas().set_index("customer_id").astype(float)
     for segment, part in values.groupby(saved):
