@@ -31,6 +31,18 @@ ANCHOR = r"(?is)(<a\s(?:[^>]*?\s)?href\s*=[^>]*>.*?</a\s*>)"
 HREF = r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
+def visible_text(inner: F.Column) -> F.Column:
+    """Content of an element without tags, entities decoded and whitespace collapsed."""
+    return F.trim(F.regexp_replace(decode_entities(F.regexp_replace(inner, r"<[^>]*>", "")), r"[ \t\n\r\f\x0B]+", " "))
+
+
+def first_href(tag: F.Column) -> F.Column:
+    """The href attribute of an anchor, as written."""
+    return F.coalesce(F.nullif(F.regexp_extract(tag, HREF, 1), F.lit("")),
+                      F.nullif(F.regexp_extract(tag, HREF, 2), F.lit("")),
+                      F.regexp_extract(tag, HREF, 3))
+
+
 def anchor_records(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """(key, ordinal, href, text) for each anchor with an href and non-empty visible text.
 
@@ -40,14 +52,9 @@ def anchor_records(pages: DataFrame, key: str = "page_id", html: str = "html") -
     """
     clean = F.regexp_replace(F.col(html), HIDDEN, "")
     ex = pages.select(key, F.posexplode(F.regexp_extract_all(clean, F.lit(ANCHOR), 1)).alias("pos", "a"))
-    href = F.coalesce(F.nullif(F.regexp_extract("a", HREF, 1), F.lit("")),
-                      F.nullif(F.regexp_extract("a", HREF, 2), F.lit("")),
-                      F.regexp_extract("a", HREF, 3))
     has_href = F.col("a").rlike(r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=""")
     inner = F.regexp_extract("a", r"(?is)^<a(?:\s[^>]*)?>(.*)</a\s*>$", 1)
-    text = F.regexp_replace(inner, r"<[^>]*>", "")
-    ex = ex.where(has_href).select(key, "pos", href.alias("href"), text.alias("raw"))
-    ex = ex.withColumn("text", F.trim(F.regexp_replace(decode_entities(F.col("raw")), r"[ \t\n\r\f\x0B]+", " ")))
+    ex = ex.where(has_href).select(key, "pos", first_href(F.col("a")).alias("href"), visible_text(inner).alias("text"))
     kept = ex.where(F.col("text") != "")
     w = Window.partitionBy(key).orderBy("pos")
     return kept.select(key, F.row_number().over(w).cast("int").alias("ordinal"), "href", "text")
@@ -65,6 +72,39 @@ def pages_without_records(spark: SparkSession, folder: str) -> DataFrame:
     return p.join(r, "page_id", "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("pages_without_records"))
 
 
+ENTRY = r"(?is)<(?:li|tr)(?:[\s/][^>]*)?>(.*?)(?=</?(?:li|tr)[\s/>]|\z)"
+ENTRY_LINK = r"(?is)(<a\s(?:[^>]*?\s)?href\s*=[^>]*>)(.*?)(?:</a\s*>|\z)"
+
+
+def listed_items(pages: DataFrame, host: str = DEFAULT_HOST, key: str = "page_id", html: str = "html") -> DataFrame:
+    """(key, ordinal, title, year, rating, link) for each list item or table row with a titled link.
+
+    An entry ends where the next one starts, so nested lists give one record for each of their items. The title is the
+    text of the entry's first link, the year that of its first span without the parentheses around it, and the rating that of
+    its first strong element; the latter two are empty where the entry has none. Links lose their query, and those within the site get
+    the ``host``. Pages without HTML give no record.
+    """
+    clean = F.regexp_replace(F.col(html), HIDDEN, "")
+    entries = pages.select(key, F.posexplode(F.regexp_extract_all(clean, F.lit(ENTRY), 1)).alias("pos", "entry"))
+
+    def first_text(tag: str) -> F.Column:
+        return visible_text(F.regexp_extract("entry", rf"(?is)<{tag}(?:[\s/][^>]*)?>(.*?)(?:</{tag}\s*>|\z)", 1))
+
+    path = F.substring_index(first_href(F.regexp_extract("entry", ENTRY_LINK, 1)), "?", 1)
+    items = entries.where(F.col("entry").rlike(ENTRY_LINK)).select(
+        key, "pos", visible_text(F.regexp_extract("entry", ENTRY_LINK, 2)).alias("title"),
+        F.regexp_replace(first_text("span"), r"^[()]+|[()]+$", "").alias("year"), first_text("strong").alias("rating"),
+        F.when(path.startswith("/"), F.concat(F.lit(host), path)).otherwise(path).alias("link"))
+    order = Window.partitionBy(key).orderBy("pos", "title", "link", "year", "rating")
+    return items.where(F.col("title") != "").select(
+        key, F.row_number().over(order).cast("int").alias("ordinal"), "title", "year", "rating", "link")
+
+
+def page_items(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """Title, year, rating and link of every entry of the stored listing pages."""
+    return listed_items(read_table(spark, folder, "pages"), host)
+
+
 DEFAULT_ROUTES = [("calculate", "calculator"), ("search", "search")]
 
 
