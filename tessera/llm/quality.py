@@ -156,4 +156,5 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return measure_quality(spark.read.parquet(f"{folder}/documents.parquet"))
+    return measure_quality(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_chunks")

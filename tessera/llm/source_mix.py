@@ -121,14 +121,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix_sources`` takes it, with its columns.
 
-    Rows that share doc_id, source and size are told apart by their order alone; they are
-    interchangeable, as the mix has the same number of each.
+    Rows that share doc_id, source and size are told apart by their texts, in an order that a repeated task finds again.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     same = ["doc_id", "source", "size"]
-    turn = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(1)))
-    mix = mix_sources(docs, weights, most).where("copies > 0").select(*same, "copies").withColumn("turn", turn).alias("m")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", size.alias("size")).withColumn("turn", turn).alias("d")
+    together = Window.partitionBy(*same)
+    mix = mix_sources(docs, weights, most).where("copies > 0").select(*same, "copies").withColumn(
+        "turn", F.row_number().over(together.orderBy(F.desc("copies")))).alias("m")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", size.alias("size")).withColumn(
+        "turn", F.row_number().over(together.orderBy(F.xxhash64("row.text")))).alias("d")
     on = [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*same, "turn"]]
     return rows.join(mix, on).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
