@@ -59,8 +59,8 @@ w1 AS (
     count(*) OVER w20 AS c20, avg(close) OVER w20 AS m20, stddev_samp(close) OVER w20 AS s20,
     count(volume) OVER w20 AS cv20, avg(volume) OVER w20 AS v20,
     count(*) OVER w14 AS c14, avg(greatest(diff, 0)) OVER w14 AS g14, avg(greatest(-diff, 0)) OVER w14 AS l14,
-    list(close) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN {se.ewm_frame(12) - 1} PRECEDING AND CURRENT ROW) AS l12,
-    list(close) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN {se.ewm_frame(26) - 1} PRECEDING AND CURRENT ROW) AS l26
+    list(close) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS l12,
+    list(close) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS l26
   FROM d
   WINDOW w20 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
          w14 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
@@ -74,7 +74,7 @@ w2 AS (
   FROM w1
 ),
 w3 AS (
-  SELECT *, list(macd) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN {se.ewm_frame(9) - 1} PRECEDING AND CURRENT ROW) AS l9
+  SELECT *, list(macd) OVER (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS l9
   FROM w2
 )
 SELECT symbol, bar_date, close, CASE WHEN c20 = 20 THEN m20 END AS sma_20,
