@@ -119,8 +119,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVO
     def visit(visits: DataFrame) -> DataFrame:
         """The best of each visited cell. visits: vec_id, v, cell, d, floor."""
         every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        rows = index.withColumn("part", F.pmod(F.xxhash64("vec_id", "r"), F.lit(splits))).withColumn("share", every(shares))
-        visits = visits.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(shares))).withColumn("part", every(splits))
+        # both sides need keys of one type: an int and a long of equal value hash to different partitions
+        rows = index.withColumn("part", F.pmod(F.xxhash64("vec_id", "r"), F.lit(splits)).cast("int")).withColumn("share", every(shares))
+        visits = visits.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int")).withColumn("part", every(splits))
         on = ["cell", "part", "share"]
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         return rows.groupBy(on).cogroup(visits.groupBy(on)).applyInPandas(
