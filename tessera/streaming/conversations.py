@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.session import scratch_path
-from tessera.sources.tables import stream_path
+from tessera.sources.tables import stream_files, stream_path
 from tessera.streaming.sinks import KeyedSink, run_to_end
 
 TURNS_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -90,9 +90,9 @@ def history_sink(path: str) -> KeyedSink:
 
 
 def run_conversations(spark: SparkSession, turns_path: str, sink: KeyedSink, checkpoint: str,
-                      files_per_trigger: int = 1) -> None:
+                      files_per_trigger: int | None = None) -> None:
     """Process every turn file available now; a later call resumes from ``checkpoint``."""
-    stream = spark.readStream.schema(TURNS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(turns_path)
+    stream = stream_files(spark, turns_path, TURNS_SCHEMA, files_per_trigger)
     run_to_end(history_updates(stream).writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tessera.plans.segments import assign_segments, segmentation_job
 from tessera.plans.shoppers import shoppers
 from tessera.session import scratch_path
-from tessera.sources.tables import stream_path
+from tessera.sources.tables import stream_files, stream_path
 from tessera.streaming.sinks import KeyedSink, run_to_end
 
 TIERS = ["value_tier", "risk_tier", "engagement_tier"]
@@ -27,7 +27,7 @@ def segment_sink(path: str) -> KeyedSink:
 
 
 def run_segments(spark: SparkSession, profiles_path: str, schema: StructType, model: str, sink: KeyedSink,
-                 checkpoint: str, files_per_trigger: int = 1) -> None:
+                 checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Place every profile available now by the model saved under ``model``; a later call resumes from ``checkpoint``."""
     tiers = spark.read.parquet(f"{model}/profiles").select("segment", *TIERS)
 
@@ -36,7 +36,7 @@ def run_segments(spark: SparkSession, profiles_path: str, schema: StructType, mo
         # one row per segment, so the tiers are small
         sink.upsert(placed.join(F.broadcast(tiers), "segment", "left"), batch_id)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(profiles_path)
+    stream = stream_files(spark, profiles_path, schema, files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 

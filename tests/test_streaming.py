@@ -47,6 +47,16 @@ def test_unit_status_resumes_and_equals_whole_table(spark, tmp_path):
     assert_matches_sql(sink.current(spark), us.UNIT_STATUS_SQL, folder)
 
 
+def test_small_files_share_a_trigger(spark, tmp_path):
+    folder = table_folder("odd")
+    split_into_files(os.path.join(folder, "sensor_readings.parquet"), str(tmp_path / "all"), 6)
+    base = scratch_path(spark, "test-unit-status")
+    sink = us.unit_status_sink(os.path.join(base, "status"))
+    us.run_unit_status(spark, str(tmp_path / "all"), read_table(spark, folder, "equipment_units"), sink, os.path.join(base, "checkpoint"))
+    assert os.listdir(sink.path) == ["batch_id=0"]
+    assert_matches_sql(sink.current(spark), us.UNIT_STATUS_SQL, folder)
+
+
 def test_conversation_history_resumes_and_equals_whole_table(spark, tmp_path):
     folder = table_folder("odd")
     src = os.path.join(folder, "conversations.parquet")
