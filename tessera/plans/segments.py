@@ -84,9 +84,8 @@ def _all_labels(vecs: DataFrame, key: str, ks: list[int], best: dict) -> DataFra
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            labs = np.stack([np.argmin(cl._sqdist(x, c), axis=1) for c in cents], axis=1)
             out = pdf[[key, "v"]].copy()
-            out["labs"] = list(labs.astype(np.int64))
+            out["labs"] = list(cl.nearest_labels(x, cents))
             yield out
 
     return vecs.select(key, "v").mapInPandas(run, f"{key} long, v array<double>, labs array<long>").cache()
@@ -235,7 +234,8 @@ def nearest_segments(vecs: DataFrame, models: list[tuple[np.ndarray, np.ndarray]
     def run(batches):
         for pdf in batches:
             x = np.stack(pdf["v"].to_numpy()) if len(pdf) else np.empty((0, len(CLUSTER_FEATURES)))
-            found = [segments[np.argmin(cl._sqdist(x, centres), axis=1)] for centres, segments in models]
+            nearest = cl.nearest_labels(x, [centres for centres, _ in models])
+            found = [segments[nearest[:, i]] for i, (_, segments) in enumerate(models)]
             yield pdf.assign(segments=list(np.stack(found, axis=1).astype(np.int64)))
 
     return vecs.mapInPandas(run, "customer_id long, v array<double>, segments array<long>")
