@@ -24,3 +24,13 @@ def test_neighbours_over_several_blocks_with_copies(spark):
         apart = np.sqrt(((x - x[i]) ** 2).sum(1))
         order = [j for j in np.lexsort((np.arange(len(x)), apart)) if j != i][:4]
         assert [got[i, rank] for rank in range(1, 5)] == [(j, apart[j]) for j in order]
+
+
+def test_bounds_hold_for_short_and_long_vectors():
+    rng = np.random.default_rng(4)
+    y = rng.normal(size=(400, 16)) * 10.0 ** rng.integers(-6, 7, (400, 1)) + 3
+    x = np.concatenate([y[:50], y[:50] + 1e-9, rng.normal(size=(50, 16))])
+    bounds = nb.LeastDistances(y)
+    least, slack = bounds.of(x)
+    exact = ((x[:, None] - y[None]) ** 2).sum(2) / bounds.scale ** 2
+    assert (least <= exact).all() and (exact <= least + slack[:, None] + bounds.slack).all()
