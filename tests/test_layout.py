@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.layout import similarity_total
+from tessera.plans import points
 
 
 def brute_force(points):
@@ -28,3 +29,17 @@ def test_similarity_total_of_few_points(spark):
     assert similarity_total(spark.createDataFrame([], "x double, y double")) == 0
     assert similarity_total(spark.createDataFrame([(2.0, 3.0)], "x double, y double")) == 0
     assert similarity_total(spark.createDataFrame([(2.0, 3.0)] * 3, "x double, y double")) == pytest.approx(3)
+
+
+def test_graph_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    v = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, v array<double>")
+    edges = spark.createDataFrame([(i, i + 1, 0.5) for i in range(19)], "src long, dst long, weight double")
+    assert points.layout_kl(v, edges.mapInPandas(counted, edges.schema)) > 0
+    assert seen.value == 19
